@@ -21,6 +21,10 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def in_range(fact: DataFrame, start: dt.date, end: dt.date, col: str = "admission_date") -> DataFrame:
+    """Rows with ``col`` in [start, end]; a saved fact is pruned by its month partitions."""
+    if "admission_month" in fact.columns:
+        months = F.col("admission_month").between(F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"))
+        fact = fact.where(months).drop("admission_month")
     return fact.where(F.col(col).between(F.lit(start), F.lit(end)))
 
 

@@ -327,3 +327,13 @@ def patient_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vitals_percentiles_by_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return vit.vitals_percentiles_by_activity(warehouse(spark, source_dir).vitals_sign)
+
+
+# full refresh
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, save and check every layer in a fresh warehouse folder; row counts per table."""
+    from wardline.plans.refresh import refresh_warehouse as refresh
+
+    return refresh(spark, source_dir, workspace(spark, "warehouse"), run_date(spark))

@@ -66,10 +66,12 @@ class Warehouse:
         )
 
     @classmethod
-    def from_saved(cls, spark: SparkSession, root: str, as_of: dt.date) -> "Warehouse":
+    def from_saved(cls, spark: SparkSession, root: str, as_of: dt.date, layers=("silver", "gold")) -> "Warehouse":
         """Tables saved by a refresh under ``root`` (bronze, silver, gold folders)."""
         saved = {}
         for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+            if layer not in layers:
+                continue
             for n in names:
                 saved[n] = spark.read.parquet(f"{root}/{layer}/{n}")
         bronze = f"{root}/bronze"
@@ -83,6 +85,12 @@ class Warehouse:
             saved,
         )
 
+    @classmethod
+    def from_saved_silver(cls, spark: SparkSession, root: str, as_of: dt.date) -> "Warehouse":
+        """Bronze and silver tables saved under ``root``; gold is built from them."""
+        w = cls.from_saved(spark, root, as_of, layers=("silver",))
+        return w
+
     def _get(self, name: str, build) -> DataFrame:
         return self._saved[name] if name in self._saved else build()
 
