@@ -186,22 +186,23 @@ def fact_admissions(silver_admissions: DataFrame, dim_hospital_df: DataFrame) ->
     insurance dimension holds exactly the providers of this table, so the
     key is computed directly instead of being looked up by a join.
     """
+    # Silver text is already trimmed, non-empty and defaulted to 'unknown';
+    # only the raw room number still needs cleaning.
     a = silver_admissions
-    hospital_name = clean("hospital_name")
     cleaned = a.select(
         "admission_key",
-        clean("patient_key").alias("patient_key"),
-        hospital_name.alias("hospital_name"),
-        F.lower(hospital_name).alias("_hospital_name_key"),
-        clean_lower("insurance_provider").alias("insurance_provider"),
+        "patient_key",
+        "hospital_name",
+        F.lower("hospital_name").alias("_hospital_name_key"),
+        F.lower("insurance_provider").alias("insurance_provider"),
         "admission_date",
         "discharge_date",
-        clean_lower("medical_condition").alias("medical_condition"),
-        clean("doctor_name").alias("doctor_name"),
+        F.lower("medical_condition").alias("medical_condition"),
+        "doctor_name",
         clean("room_number").alias("room_number"),
-        clean_lower("admission_type").alias("admission_type"),
-        clean("medication_name").alias("medication_name"),
-        clean_lower("test_results").alias("test_results"),
+        "admission_type",
+        "medication_name",
+        "test_results",
         "billing_amount",
     ).where(F.col("admission_date").isNotNull() & F.col("patient_key").isNotNull())
     dh = dim_hospital_df.select(F.col("hospital_name_key").alias("_hospital_name_key"), F.col("hospital_key").alias("_dim_hospital_key"))
