@@ -3,6 +3,7 @@ parsing, hash keys, calendar attributes and the vitals rules."""
 
 from wardline.functions.text import WHITESPACE, clean, clean_lower, clean_upper, or_unknown
 from wardline.functions.parse import (
+    parse_clean_int,
     parse_decimal,
     parse_digits,
     parse_int,
@@ -30,6 +31,7 @@ __all__ = [
     "month_start",
     "natural_key",
     "or_unknown",
+    "parse_clean_int",
     "parse_decimal",
     "parse_digits",
     "parse_int",

@@ -24,7 +24,12 @@ MICROS_PER_DAY = 86_400_000_000
 
 def parse_int(c: Column | str) -> Column:
     """clean(text) as an optional sign and decimal digits, as bigint."""
-    s = clean(c)
+    return parse_clean_int(clean(c))
+
+
+def parse_clean_int(s: Column | str) -> Column:
+    """Already-cleaned text as an optional sign and decimal digits, as bigint."""
+    s = _col(s)
     return F.when(s.rlike(INTEGER_TEXT), s.try_cast("bigint"))
 
 

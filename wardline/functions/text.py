@@ -26,8 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def clean(c: Column | str) -> Column:
     """Trim Unicode white space on both ends; empty text becomes NULL."""
-    t = F.trim(_col(c), F.lit(WHITESPACE))
-    return F.when(t != F.lit(""), t)
+    return F.nullif(F.trim(_col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
 def clean_lower(c: Column | str) -> Column:

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import clean, clean_lower, parse_decimal, parse_int, parse_ymd_date
+from wardline.functions import parse_ymd_date
+from wardline.plans.silver import admission_fields, identified
 
 
 def admissions_rejects(raw_admissions: DataFrame) -> DataFrame:
     """Raw admissions that cannot enter silver, with the first failing test."""
-    billing = parse_decimal(F.col("billing_amount"))
+    f = admission_fields(raw_admissions)
     reason = (
-        F.when(clean("name").isNull(), F.lit("missing_name"))
-        .when(parse_int("age").isNull(), F.lit("bad_age"))
-        .when(clean("gender").isNull(), F.lit("missing_gender"))
-        .when(~F.coalesce(billing >= 0, F.lit(False)), F.lit("bad_billing"))
+        F.when(F.col("_name").isNull(), F.lit("missing_name"))
+        .when(F.col("_age").isNull(), F.lit("bad_age"))
+        .when(F.col("_gender").isNull(), F.lit("missing_gender"))
+        .when(~F.coalesce(F.col("_billing") >= 0, F.lit(False)), F.lit("bad_billing"))
     )
-    out = raw_admissions.select(*[F.col(f"`{c}`") for c in raw_admissions.columns], reason.alias("reject_reason"))
+    out = f.select(*[F.col(f"`{c}`") for c in raw_admissions.columns], reason.alias("reject_reason"))
     return out.where(F.col("reject_reason").isNotNull())
 
 
@@ -32,14 +33,8 @@ def capacity_rejects(raw_capacity: DataFrame) -> DataFrame:
 
 def patient_match_fanout(raw_admissions: DataFrame) -> DataFrame:
     """Identities (case-folded name, age, gender) spelled in several cases."""
-    name = clean("name")
-    r = raw_admissions.select(
-        name.alias("_name"),
-        F.lower(name).alias("name_key"),
-        parse_int("age").alias("age"),
-        clean_lower("gender").alias("gender"),
-    ).where(F.col("_name").isNotNull() & F.col("age").isNotNull() & F.col("gender").isNotNull())
-    g = r.groupBy("name_key", "age", "gender").agg(
+    r = admission_fields(raw_admissions).where(identified())
+    g = r.groupBy(F.lower("_name").alias("name_key"), F.col("_age").alias("age"), F.col("_gender").alias("gender")).agg(
         F.count_distinct("_name").alias("patient_variants"),
         F.count(F.lit(1)).alias("raw_rows"),
     )

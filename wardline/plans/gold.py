@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import calendar_columns, clean, clean_lower, clean_upper, md5_key
 from wardline.operators.survivorship import asc_nulls_first, desc_nulls_last_date, first_by
-from wardline.plans.silver import admission_is_valid, vitals_columns
+from wardline.plans.silver import admission_fields, valid_admission, vitals_columns
 
 DEFAULT_FIRST_DAY = dt.date(2020, 1, 1)
 
@@ -53,8 +53,8 @@ def admission_hospital_names(raw_admissions: DataFrame) -> DataFrame:
     names are exactly the names of the valid raw rows; reading them here
     avoids evaluating the patient join a second time.
     """
-    valid = raw_admissions.where(admission_is_valid(raw_admissions))
-    return valid.select(F.coalesce(clean("hospital"), F.lit("unknown")).alias("hospital_name")).distinct()
+    valid = admission_fields(raw_admissions).where(valid_admission())
+    return valid.select(F.coalesce("_hospital", F.lit("unknown")).alias("hospital_name")).distinct()
 
 
 def dim_hospital(silver_capacity: DataFrame, silver_placekey: DataFrame, hospital_names: DataFrame) -> DataFrame:

@@ -23,8 +23,43 @@ from wardline.sources import lake_scan, load_seed, read_table, table_path, works
 from wardline.streaming.codec import decoded_events, undecodable
 
 
+_SOURCE_TABLES = ["raw_healthcare_admissions", "raw_hospital_capacity", "raw_hospital_placekey", "raw_vitals_sign"]
+_PLANS: dict = {}
+
+
+def _source_signature(spark: SparkSession, source_dir: str) -> tuple:
+    """Size and modification time of every source file, to tell when plans go stale."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in _SOURCE_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            sig.append((name, None))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            sig.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sig)
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.from_sources(spark, source_dir, run_date(spark))
+    """The warehouse plan graph over ``source_dir``, shared by the jobs of a session.
+
+    Building the graph costs Python-side work per expression, so it is kept
+    per session and source folder and rebuilt when the run date changes or
+    any source file changes size or modification time.
+    """
+    key = (id(spark), source_dir, run_date(spark))
+    sig = _source_signature(spark, source_dir)
+    hit = _PLANS.get(key)
+    if hit is not None and hit[0] == sig and hit[1].spark is spark:
+        return hit[1]
+    w = Warehouse.from_sources(spark, source_dir, run_date(spark))
+    _PLANS[key] = (sig, w)
+    return w
 
 
 def _lake(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from wardline.functions import (
     natural_key,
     or_unknown,
     parse_decimal,
-    parse_int,
+    parse_clean_int,
     parse_ymd_date,
     position_key,
     risk_score,
@@ -32,17 +32,44 @@ DEFAULT_DATE = dt.date(1900, 1, 1)
 MAX_AGE_YEARS = 9999
 
 
-def patient_identity(raw: DataFrame) -> list[Column]:
-    """clean(name), parsed age and lower(clean(gender)): who a record is about."""
-    return [
-        clean(raw["name"]).alias("patient_name"),
-        parse_int(raw["age"]).alias("age"),
-        clean_lower(raw["gender"]).alias("gender"),
-    ]
+def admission_fields(raw: DataFrame) -> DataFrame:
+    """Raw admissions plus each field cleaned and parsed once, as ``_`` columns.
+
+    Cleaning is one projection and parsing a second one over its names, so
+    no trim or pattern is evaluated twice and the plans stay small. Columns
+    a caller does not use are pruned by the optimizer.
+    """
+    text = raw.select(
+        "*",
+        clean("name").alias("_name"),
+        clean("age").alias("_age_text"),
+        clean_lower("gender").alias("_gender"),
+        clean("blood_type").alias("_blood_type"),
+        clean("medical_condition").alias("_condition"),
+        clean("doctor").alias("_doctor"),
+        clean("hospital").alias("_hospital"),
+        clean("insurance_provider").alias("_payer"),
+        clean_lower("admission_type").alias("_admission_type"),
+        clean("medication").alias("_medication"),
+        clean_lower("test_results").alias("_test_results"),
+    )
+    return text.select(
+        "*",
+        parse_clean_int("_age_text").alias("_age"),
+        parse_decimal(F.col("billing_amount")).alias("_billing"),
+        parse_ymd_date(F.col("date_of_admission")).alias("_admitted"),
+        parse_ymd_date(F.col("discharge_date")).alias("_discharged"),
+    )
+
+
+def identified() -> Column:
+    """Over ``admission_fields``: clean name, parsed age and gender all present."""
+    return F.col("_name").isNotNull() & F.col("_age").isNotNull() & F.col("_gender").isNotNull()
 
 
-def _identified(c: DataFrame) -> Column:
-    return F.col("patient_name").isNotNull() & F.col("age").isNotNull() & F.col("gender").isNotNull()
+def valid_admission() -> Column:
+    """Over ``admission_fields``: an identified patient and billing that parses and is >= 0."""
+    return identified() & F.coalesce(F.col("_billing") >= 0, F.lit(False))
 
 
 def birth_date(as_of: dt.date | Column, age: Column) -> Column:
@@ -58,11 +85,11 @@ def patients(raw_admissions: DataFrame, as_of: dt.date) -> DataFrame:
     separate patients. Blood type is any non-NULL clean value of the group
     (the least, for a deterministic result), else ``'unknown'``.
     """
-    ids = raw_admissions.select(*patient_identity(raw_admissions), clean(raw_admissions["blood_type"]).alias("blood_type"))
     grouped = (
-        ids.where(_identified(ids))
-        .groupBy("patient_name", "age", "gender")
-        .agg(F.min("blood_type").alias("blood_type"))
+        admission_fields(raw_admissions)
+        .where(identified())
+        .groupBy(F.col("_name").alias("patient_name"), F.col("_age").alias("age"), F.col("_gender").alias("gender"))
+        .agg(F.min("_blood_type").alias("blood_type"))
     )
     return grouped.select(
         natural_key("patient_name", "age", "gender").alias("patient_key"),
@@ -74,13 +101,6 @@ def patients(raw_admissions: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def admission_is_valid(raw: DataFrame) -> Column:
-    """Identified patient and a billing amount that parses and is >= 0."""
-    name, age, gender = patient_identity(raw)
-    billing = parse_decimal(raw["billing_amount"])
-    return name.isNotNull() & age.isNotNull() & gender.isNotNull() & F.coalesce(billing >= 0, F.lit(False))
-
-
 def healthcare_admissions(raw_admissions: DataFrame, silver_patients: DataFrame) -> DataFrame:
     """Valid admissions joined to every patient with the same identity.
 
@@ -90,24 +110,23 @@ def healthcare_admissions(raw_admissions: DataFrame, silver_patients: DataFrame)
     no broadcast is forced; adaptive execution converts the join when the
     patient side is measured small, and splits skewed keys.
     """
-    raw = with_position(raw_admissions)
-    name, age, gender = patient_identity(raw)
-    valid = raw.where(admission_is_valid(raw)).select(
+    f = admission_fields(with_position(raw_admissions))
+    valid = f.where(valid_admission()).select(
         "_wl_position",
-        F.lower(name).alias("_name_key"),
-        age.alias("_age"),
-        gender.alias("_gender"),
-        or_unknown(clean(raw["medical_condition"])).alias("medical_condition"),
-        F.coalesce(parse_ymd_date(raw["date_of_admission"]), F.lit(DEFAULT_DATE)).alias("admission_date"),
-        F.coalesce(parse_ymd_date(raw["discharge_date"]), F.lit(DEFAULT_DATE)).alias("discharge_date"),
-        or_unknown(clean(raw["doctor"])).alias("doctor_name"),
-        or_unknown(clean(raw["hospital"])).alias("hospital_name"),
-        or_unknown(clean(raw["insurance_provider"])).alias("insurance_provider"),
-        parse_decimal(raw["billing_amount"]).alias("billing_amount"),
-        or_unknown(raw["room_number"]).alias("room_number"),
-        or_unknown(clean_lower(raw["admission_type"])).alias("admission_type"),
-        or_unknown(clean(raw["medication"])).alias("medication_name"),
-        or_unknown(clean_lower(raw["test_results"])).alias("test_results"),
+        F.lower("_name").alias("_name_key"),
+        F.col("_age").alias("_age"),
+        F.col("_gender").alias("_gender"),
+        or_unknown(F.col("_condition")).alias("medical_condition"),
+        F.coalesce("_admitted", F.lit(DEFAULT_DATE)).alias("admission_date"),
+        F.coalesce("_discharged", F.lit(DEFAULT_DATE)).alias("discharge_date"),
+        or_unknown(F.col("_doctor")).alias("doctor_name"),
+        or_unknown(F.col("_hospital")).alias("hospital_name"),
+        or_unknown(F.col("_payer")).alias("insurance_provider"),
+        F.col("_billing").alias("billing_amount"),
+        or_unknown(F.col("room_number")).alias("room_number"),
+        or_unknown(F.col("_admission_type")).alias("admission_type"),
+        or_unknown(F.col("_medication")).alias("medication_name"),
+        or_unknown(F.col("_test_results")).alias("test_results"),
     )
     people = silver_patients.select(
         F.lower("patient_name").alias("_name_key"),
