@@ -27,8 +27,12 @@ _SOURCE_TABLES = ["raw_healthcare_admissions", "raw_hospital_capacity", "raw_hos
 _PLANS: dict = {}
 
 
-def _source_signature(spark: SparkSession, source_dir: str) -> tuple:
-    """Size and modification time of every source file, to tell when plans go stale."""
+def _source_signature(spark: SparkSession, source_dir: str) -> tuple | None:
+    """Size and modification time of each source file, to tell when plans go stale.
+
+    Only tables stored as single files are covered; for folder tables
+    (a partitioned lake, say) there is no cheap test, so plans are rebuilt.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sig = []
@@ -36,12 +40,11 @@ def _source_signature(spark: SparkSession, source_dir: str) -> tuple:
         p = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
-            sig.append((name, None))
-            continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            sig.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+            return None
+        st = fs.getFileStatus(p)
+        if not st.isFile():
+            return None
+        sig.append((name, st.getLen(), st.getModificationTime()))
     return tuple(sig)
 
 
@@ -50,15 +53,17 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
     Building the graph costs Python-side work per expression, so it is kept
     per session and source folder and rebuilt when the run date changes or
-    any source file changes size or modification time.
+    any source file changes size or modification time. Plans over folder
+    tables are always rebuilt.
     """
     key = (id(spark), source_dir, run_date(spark))
     sig = _source_signature(spark, source_dir)
     hit = _PLANS.get(key)
-    if hit is not None and hit[0] == sig and hit[1].spark is spark:
+    if sig is not None and hit is not None and hit[0] == sig and hit[1].spark is spark:
         return hit[1]
     w = Warehouse.from_sources(spark, source_dir, run_date(spark))
-    _PLANS[key] = (sig, w)
+    if sig is not None:
+        _PLANS[key] = (sig, w)
     return w
 
 

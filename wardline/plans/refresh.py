@@ -23,20 +23,22 @@ from wardline.plans.warehouse import GOLD_TABLES, RAW_TABLES, SILVER_TABLES, War
 from wardline.sources import clustered_write, ingest_lake, load_seed, partitioned_write, table_path
 
 # How each saved table is laid out: (partition column or None, sort keys).
+# The last sort key is the row key, so range partitioning can split a hot
+# subject or hospital across tasks instead of writing it from one task.
 LAYOUT = {
     "patients": (None, ["patient_key"]),
-    "healthcare_admissions": (None, ["patient_key"]),
-    "hospital_capacity": (None, ["hospital_pk", "collection_week"]),
+    "healthcare_admissions": (None, ["patient_key", "admission_key"]),
+    "hospital_capacity": (None, ["hospital_pk", "collection_week", "capacity_key"]),
     "hospital_placekey": (None, ["hospital_pk"]),
-    "vitals_sign": ("event_date", ["patient_key"]),
+    "vitals_sign": ("event_date", ["patient_key", "event_time", "vital_key"]),
     "dim_patient": (None, ["patient_key"]),
     "dim_hospital": (None, ["hospital_key"]),
     "dim_insurance": (None, ["insurance_key"]),
     "dim_location": (None, ["location_key"]),
     "dim_date": (None, ["date_day"]),
-    "fact_admissions": ("admission_month", ["admission_date", "patient_key", "hospital_key"]),
-    "fact_hospital_capacity": ("collection_week", ["hospital_key"]),
-    "fact_vital_signs": ("event_date", ["patient_key"]),
+    "fact_admissions": ("admission_month", ["admission_date", "patient_key", "hospital_key", "admission_key"]),
+    "fact_hospital_capacity": ("collection_week", ["hospital_key", "capacity_key"]),
+    "fact_vital_signs": ("event_date", ["patient_key", "event_time", "vital_key"]),
 }
 
 
