@@ -89,6 +89,12 @@ def test_negative_age_kept_and_check_fails(spark, source_dir):
     assert not report[("dim_patient", "age", "min")].passed
 
 
+def test_extreme_ages_give_no_birth_date(spark, source_dir):
+    root = source_dir(raw_healthcare_admissions=[admission(age="-9223372036854775808"), admission(name="B", age="99999")])
+    got = {r.patient_name: r.birth_date for r in wh(spark, root).patients.collect()}
+    assert got == {"Ann Lee": None, "B": None}
+
+
 def test_birth_date_on_leap_day(spark):
     df = spark.createDataFrame([(4,)], "age bigint")
     got = df.select(silver.birth_date(dt.date(2024, 2, 29), F.col("age")).alias("b")).first().b

@@ -75,7 +75,7 @@ def valid_admission() -> Column:
 def birth_date(as_of: dt.date | Column, age: Column) -> Column:
     """``as_of`` minus ``age`` years; Feb 29 falls back to Feb 28."""
     base = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return F.when(F.abs(age) <= MAX_AGE_YEARS, F.add_months(base, (age * -12).cast("int")))
+    return F.when(age.between(-MAX_AGE_YEARS, MAX_AGE_YEARS), F.add_months(base, (age * -12).cast("int")))
 
 
 def patients(raw_admissions: DataFrame, as_of: dt.date) -> DataFrame:
