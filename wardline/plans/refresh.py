@@ -52,9 +52,16 @@ def save(df: DataFrame, path: str, name: str) -> None:
         clustered_write(df, path, keys)
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt.date) -> DataFrame:
+class ChecksFailed(RuntimeError):
+    """A strict refresh found failing checks; the results are saved under the root."""
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt.date, strict: bool = False) -> DataFrame:
     """Build and check the warehouse under ``root``; returns per-table row counts.
 
+    With ``strict`` a failing check raises ``ChecksFailed`` after the check
+    results and status have been written.
+
     ``source_dir`` holds the three extracts and the vitals lake as
     ``<name>.parquet``. The lake is appended to bronze through a
     checkpointed ingest, so rerunning on the same ``root`` loads no lake
@@ -85,6 +92,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     checks = spark.read.parquet(f"{root}/quality/checks")
     status = all_checks_passed(checks).withColumn("run_date", F.lit(as_of))
     status.write.mode("overwrite").parquet(f"{root}/quality/status")
+    if strict and not spark.read.parquet(f"{root}/quality/status").first().passed:
+        raise ChecksFailed(f"data checks failed; see {root}/quality/checks")
 
     failures = checks.groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
     counts = None

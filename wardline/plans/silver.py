@@ -78,18 +78,22 @@ def birth_date(as_of: dt.date | Column, age: Column) -> Column:
     return F.when(age.between(-MAX_AGE_YEARS, MAX_AGE_YEARS), F.add_months(base, (age * -12).cast("int")))
 
 
-def patients(raw_admissions: DataFrame, as_of: dt.date) -> DataFrame:
+def patients(raw_admissions: DataFrame, as_of: dt.date, fold_case: bool = False) -> DataFrame:
     """One patient per distinct (clean name, age, lower gender).
 
     Names keep their case, so spellings differing only in case are
-    separate patients. Blood type is any non-NULL clean value of the group
-    (the least, for a deterministic result), else ``'unknown'``.
+    separate patients, and each of their admissions is matched to all of
+    them. With ``fold_case`` names are grouped case-insensitively instead
+    (keeping the least spelling), which removes that double counting.
+    Blood type is any non-NULL clean value of the group (the least, for a
+    deterministic result), else ``'unknown'``.
     """
+    f = admission_fields(raw_admissions).where(identified())
+    name_group = F.lower("_name") if fold_case else F.col("_name")
     grouped = (
-        admission_fields(raw_admissions)
-        .where(identified())
-        .groupBy(F.col("_name").alias("patient_name"), F.col("_age").alias("age"), F.col("_gender").alias("gender"))
-        .agg(F.min("_blood_type").alias("blood_type"))
+        f.groupBy(name_group.alias("_group"), F.col("_age").alias("age"), F.col("_gender").alias("gender"))
+        .agg(F.min("_name").alias("patient_name"), F.min("_blood_type").alias("blood_type"))
+        .drop("_group")
     )
     return grouped.select(
         natural_key("patient_name", "age", "gender").alias("patient_key"),

@@ -38,6 +38,12 @@ def normalise_header(name: str) -> str:
     return re.sub(r"\s+", "_", n)
 
 
+# A NUL character never occurs in the extracts; naming it the CSV null marker
+# keeps a quoted empty field as blank text, while an unquoted empty field
+# (the parser's own null) stays NULL.
+_CSV_NULL_MARKER = "\u0000"
+
+
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith((".csv", ".csv.gz", ".txt")):
         return (
@@ -45,6 +51,8 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", False)
             .option("escape", '"')
             .option("multiLine", True)
+            .option("nullValue", _CSV_NULL_MARKER)
+            .option("emptyValue", "")
             .csv(path)
         )
     return spark.read.parquet(path)
