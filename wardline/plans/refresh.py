@@ -68,25 +68,34 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     file twice; the other tables are replaced.
     """
     bronze = f"{root}/bronze"
+    tables: dict[str, DataFrame] = {}
     for name, kind in RAW_TABLES.items():
         load_seed(spark, table_path(source_dir, name), kind).write.mode("overwrite").parquet(f"{bronze}/{name}")
-    ingest_lake(spark, table_path(source_dir, "raw_vitals_sign"), f"{bronze}/raw_vitals_sign", f"{root}/_checkpoints/ingest")
-
-    w = Warehouse(
-        spark,
-        spark.read.parquet(f"{bronze}/raw_healthcare_admissions"),
-        spark.read.parquet(f"{bronze}/raw_hospital_capacity"),
-        spark.read.parquet(f"{bronze}/raw_hospital_placekey"),
-        spark.read.parquet(f"{bronze}/raw_vitals_sign"),
-        as_of,
+        tables[name] = spark.read.parquet(f"{bronze}/{name}")
+    tables["raw_vitals_sign"] = ingest_lake(
+        spark, table_path(source_dir, "raw_vitals_sign"), f"{bronze}/raw_vitals_sign", f"{root}/_checkpoints/ingest"
     )
-    for name in SILVER_TABLES:
-        save(w.table(name), f"{root}/silver/{name}", name)
-    w = Warehouse.from_saved_silver(spark, root, as_of)
-    for name in GOLD_TABLES:
-        save(w.table(name), f"{root}/gold/{name}", name)
 
-    saved = Warehouse.from_saved(spark, root, as_of)
+    def build() -> Warehouse:
+        return Warehouse(
+            spark,
+            tables["raw_healthcare_admissions"],
+            tables["raw_hospital_capacity"],
+            tables["raw_hospital_placekey"],
+            tables["raw_vitals_sign"],
+            as_of,
+            saved={n: tables[n] for n in SILVER_TABLES + GOLD_TABLES if n in tables},
+        )
+
+    # Each layer is read back once after it is written; later layers and the
+    # checks use those frames, so no table is recomputed or listed again.
+    for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+        w = build()
+        for name in names:
+            save(w.table(name), f"{root}/{layer}/{name}", name)
+            tables[name] = spark.read.parquet(f"{root}/{layer}/{name}")
+
+    saved = build()
     report = saved.silver_report().unionByName(saved.dimension_report()).unionByName(saved.fact_report())
     report.write.mode("overwrite").parquet(f"{root}/quality/checks")
     checks = spark.read.parquet(f"{root}/quality/checks")
@@ -99,9 +108,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     counts = None
     for layer, names in (("bronze", list(RAW_TABLES) + ["raw_vitals_sign"]), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         for n in names:
-            c = spark.read.parquet(f"{root}/{layer}/{n}").agg(F.count(F.lit(1)).alias("rows"))
+            c = tables[n].agg(F.count(F.lit(1)).alias("rows"))
             c = c.select(F.lit(layer).alias("layer"), F.lit(n).alias("table_name"), "rows")
             counts = c if counts is None else counts.unionByName(c)
-    bare = F.when(F.col("layer") == "silver", F.col("table_name")).otherwise(F.col("table_name"))
-    out = counts.withColumn("_t", bare).join(failures.withColumnRenamed("table_name", "_t"), "_t", "left")
+    out = counts.join(failures, "table_name", "left")
     return out.select("layer", "table_name", "rows", F.coalesce("failed_checks", F.lit(0)).alias("failed_checks"))

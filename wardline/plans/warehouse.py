@@ -85,12 +85,6 @@ class Warehouse:
             saved,
         )
 
-    @classmethod
-    def from_saved_silver(cls, spark: SparkSession, root: str, as_of: dt.date) -> "Warehouse":
-        """Bronze and silver tables saved under ``root``; gold is built from them."""
-        w = cls.from_saved(spark, root, as_of, layers=("silver",))
-        return w
-
     def _get(self, name: str, build) -> DataFrame:
         return self._saved[name] if name in self._saved else build()
 
