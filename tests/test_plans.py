@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import data_root
 from wardline.plans import admission_reports as adm
 from wardline.plans import jobs
-from wardline.plans.refresh import refresh_warehouse
+from wardline.plans.refresh import latest_run, refresh_warehouse
 from wardline.plans.warehouse import Warehouse
 
 BATCH_JOBS = [
@@ -46,7 +46,7 @@ def test_report_scan_reads_only_needed_columns(spark):
 def test_saved_fact_is_pruned_to_the_range_months(spark):
     root = f"{spark.conf.get('spark.checkpoint.dir')}/plan-test-warehouse"
     refresh_warehouse(spark, os.path.join(data_root(), "sf0.001"), root, dt.date(2026, 1, 1)).collect()
-    saved = Warehouse.from_saved(spark, root, dt.date(2026, 1, 1))
+    saved = Warehouse.from_saved(spark, latest_run(spark, root), dt.date(2026, 1, 1))
     df = adm.admissions_overview(saved.fact_admissions, dt.date(2020, 2, 1), dt.date(2020, 4, 1))
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(admission_month" in text
@@ -67,5 +67,5 @@ def test_refresh_checks_pass_and_second_run_keeps_counts(spark):
     # subject, repeated crosswalk ids); those failures are reported, not hidden
     assert set(failed) <= {"hospital_placekey", "vitals_sign", "fact_vital_signs"}
     assert {"fact_admissions", "dim_hospital", "dim_date"}.isdisjoint(failed)
-    status = spark.read.parquet(f"{root}/quality/status").first()
+    status = spark.read.parquet(f"{latest_run(spark, root)}/quality/status").first()
     assert status.passed == (not failed)

@@ -85,4 +85,4 @@ def test_strict_refresh_raises_on_failed_checks(spark):
     root = f"{spark.conf.get('spark.checkpoint.dir')}/strict-{uuid.uuid4().hex[:8]}"
     with pytest.raises(ChecksFailed):
         refresh_warehouse(spark, os.path.join(data_root(), "sf0.001"), root, dt.date(2026, 1, 1), strict=True)
-    assert spark.read.parquet(f"{root}/quality/checks").where(~F.col("passed")).count() > 0
+    assert spark.read.parquet(f"{root}/runs/*/quality/checks").where(~F.col("passed")).count() > 0

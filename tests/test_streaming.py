@@ -133,7 +133,7 @@ def test_hourly_windows_count_every_late_event(spark):
         spark.createDataFrame(batch, LAKE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i}")
         stream = spark.readStream.schema(LAKE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
         sj.run_hourly_windows(stream, parts, ckpt).awaitTermination()
-    got = sj.combine_hourly(spark.read.parquet(parts))
+    got = sj.combine_hourly(sj.newest_attempts(sj.read_batches(spark, parts)))
     all_events = spark.createDataFrame(a + b, LAKE_SCHEMA)
     want = sj.combine_hourly(sj.hourly_partials(all_events))
     assert rows(got) == rows(want)
@@ -147,7 +147,7 @@ def test_alert_counts_resume_without_double_counting(spark):
     sj.run_alert_counts(stream_files(spark, src, sj.MESSAGE_SCHEMA), out, ckpt).awaitTermination()
     write_messages(src, "b", SECOND)
     sj.run_alert_counts(stream_files(spark, src, sj.MESSAGE_SCHEMA), out, ckpt).awaitTermination()
-    got = rows(spark.read.parquet(out))
+    got = rows(sj.latest_alert_counts(spark, out))
     assert got == rows(sj.alert_counts(batch_messages(spark, src)))
     assert sum(r[1] for r in got) == 6
 
@@ -158,7 +158,7 @@ def test_stream_dedup_keeps_first_copy(spark):
     sj.run_message_dedup(stream_files(spark, src, sj.MESSAGE_SCHEMA), parts, ckpt).awaitTermination()
     write_messages(src, "b", SECOND)
     sj.run_message_dedup(stream_files(spark, src, sj.MESSAGE_SCHEMA), parts, ckpt).awaitTermination()
-    got = sj.combine_first_copies(spark.read.parquet(parts))
+    got = sj.combine_first_copies(sj.newest_attempts(sj.read_batches(spark, parts)))
     assert got.count() == 5
     copy = got.where(F.col("heart_rate") == 130).collect()
     assert [(r.topic, r.kafka_partition, r.kafka_offset) for r in copy] == [("healthcare_vitals", 0, 1)]
@@ -263,3 +263,15 @@ def test_database_sink_creates_table(spark):
     table = spark.read.jdbc(url, "vitals")
     assert table.count() == 5
     assert dict(table.dtypes)["device_id"] == "string"
+
+
+def test_a_replayed_batch_counts_once(spark):
+    folder, parts, ckpt = fresh("lakefiles"), fresh("partials"), fresh("ckpt")
+    events = [_lake_event("s1", m) for m in (0, 10, 20)]
+    spark.createDataFrame(events, LAKE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part0")
+    stream = spark.readStream.schema(LAKE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    sj.run_hourly_windows(stream, parts, ckpt).awaitTermination()
+    # a second attempt of micro-batch 0, as after a failure before its commit
+    sj.hourly_partials(spark.createDataFrame(events, LAKE_SCHEMA)).write.parquet(sj._attempt_path(parts, 0))
+    got = sj.combine_hourly(sj.newest_attempts(sj.read_batches(spark, parts))).collect()
+    assert [r.events for r in got] == [3]

@@ -80,7 +80,7 @@ def _seed(spark: SparkSession, source_dir: str, name: str, kind: str) -> DataFra
 
 def _load_bronze(spark: SparkSession, source_dir: str, name: str, kind: str) -> DataFrame:
     target = f"{workspace(spark, 'bronze')}/{name}"
-    _seed(spark, source_dir, name, kind).write.mode("overwrite").parquet(target)
+    _seed(spark, source_dir, name, kind).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -105,7 +105,7 @@ def load_placekey_seed(spark: SparkSession, source_dir: str) -> DataFrame:
 def decode_vitals_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed events of every decodable message; the rest go to a quarantine folder."""
     messages = read_table(spark, source_dir, "vitals_messages")
-    undecodable(messages).write.mode("overwrite").parquet(f"{workspace(spark, 'quarantine')}/vitals_messages")
+    undecodable(messages).write.parquet(f"{workspace(spark, 'quarantine')}/vitals_messages")
     return decoded_events(messages)
 
 

@@ -14,6 +14,7 @@ check passed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,17 +64,19 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     results and status have been written.
 
     ``source_dir`` holds the three extracts and the vitals lake as
-    ``<name>.parquet``. The lake is appended to bronze through a
-    checkpointed ingest, so rerunning on the same ``root`` loads no lake
-    file twice; the other tables are replaced.
+    ``<name>.parquet``. The lake is appended to ``<root>/bronze`` through
+    a checkpointed ingest, so rerunning on the same ``root`` loads no lake
+    file twice. Everything else is written into a new run folder
+    ``<root>/runs/<run id>``: earlier runs are never overwritten, and
+    ``latest_run`` finds the newest complete one.
     """
-    bronze = f"{root}/bronze"
+    run = f"{root}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     tables: dict[str, DataFrame] = {}
     for name, kind in RAW_TABLES.items():
-        load_seed(spark, table_path(source_dir, name), kind).write.mode("overwrite").parquet(f"{bronze}/{name}")
-        tables[name] = spark.read.parquet(f"{bronze}/{name}")
+        load_seed(spark, table_path(source_dir, name), kind).write.parquet(f"{run}/bronze/{name}")
+        tables[name] = spark.read.parquet(f"{run}/bronze/{name}")
     tables["raw_vitals_sign"] = ingest_lake(
-        spark, table_path(source_dir, "raw_vitals_sign"), f"{bronze}/raw_vitals_sign", f"{root}/_checkpoints/ingest"
+        spark, table_path(source_dir, "raw_vitals_sign"), f"{root}/bronze/raw_vitals_sign", f"{root}/_checkpoints/ingest"
     )
 
     def build() -> Warehouse:
@@ -92,17 +95,17 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         w = build()
         for name in names:
-            save(w.table(name), f"{root}/{layer}/{name}", name)
-            tables[name] = spark.read.parquet(f"{root}/{layer}/{name}")
+            save(w.table(name), f"{run}/{layer}/{name}", name)
+            tables[name] = spark.read.parquet(f"{run}/{layer}/{name}")
 
     saved = build()
     report = saved.silver_report().unionByName(saved.dimension_report()).unionByName(saved.fact_report())
-    report.write.mode("overwrite").parquet(f"{root}/quality/checks")
-    checks = spark.read.parquet(f"{root}/quality/checks")
+    report.write.parquet(f"{run}/quality/checks")
+    checks = spark.read.parquet(f"{run}/quality/checks")
     status = all_checks_passed(checks).withColumn("run_date", F.lit(as_of))
-    status.write.mode("overwrite").parquet(f"{root}/quality/status")
-    if strict and not spark.read.parquet(f"{root}/quality/status").first().passed:
-        raise ChecksFailed(f"data checks failed; see {root}/quality/checks")
+    status.write.parquet(f"{run}/quality/status")
+    if strict and not spark.read.parquet(f"{run}/quality/status").first().passed:
+        raise ChecksFailed(f"data checks failed; see {run}/quality/checks")
 
     failures = checks.groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
     counts = None
@@ -113,3 +116,14 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
             counts = c if counts is None else counts.unionByName(c)
     out = counts.join(failures, "table_name", "left")
     return out.select("layer", "table_name", "rows", F.coalesce("failed_checks", F.lit(0)).alias("failed_checks"))
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """The newest run folder under ``root`` whose checks were written, or None."""
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{root}/runs")
+    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(runs):
+        return None
+    done = [st.getPath().toString() for st in fs.listStatus(runs) if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "quality/status/_SUCCESS"))]
+    return max(done) if done else None

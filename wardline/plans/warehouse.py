@@ -36,10 +36,10 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        raw_admissions: DataFrame,
-        raw_capacity: DataFrame,
-        raw_placekey: DataFrame,
-        raw_vitals: DataFrame,
+        raw_admissions: DataFrame | None,
+        raw_capacity: DataFrame | None,
+        raw_placekey: DataFrame | None,
+        raw_vitals: DataFrame | None,
         as_of: dt.date,
         saved: dict[str, DataFrame] | None = None,
     ) -> None:
@@ -66,24 +66,15 @@ class Warehouse:
         )
 
     @classmethod
-    def from_saved(cls, spark: SparkSession, root: str, as_of: dt.date, layers=("silver", "gold")) -> "Warehouse":
-        """Tables saved by a refresh under ``root`` (bronze, silver, gold folders)."""
+    def from_saved(cls, spark: SparkSession, run: str, as_of: dt.date, layers=("silver", "gold")) -> "Warehouse":
+        """Silver and gold tables saved by one refresh run (see ``refresh.latest_run``)."""
         saved = {}
         for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
             if layer not in layers:
                 continue
             for n in names:
-                saved[n] = spark.read.parquet(f"{root}/{layer}/{n}")
-        bronze = f"{root}/bronze"
-        return cls(
-            spark,
-            spark.read.parquet(f"{bronze}/raw_healthcare_admissions"),
-            spark.read.parquet(f"{bronze}/raw_hospital_capacity"),
-            spark.read.parquet(f"{bronze}/raw_hospital_placekey"),
-            spark.read.parquet(f"{bronze}/raw_vitals_sign"),
-            as_of,
-            saved,
-        )
+                saved[n] = spark.read.parquet(f"{run}/{layer}/{n}")
+        return cls(spark, None, None, None, None, as_of, saved)
 
     def _get(self, name: str, build) -> DataFrame:
         return self._saved[name] if name in self._saved else build()

@@ -66,7 +66,7 @@ def ingest_lake(spark: SparkSession, lake: str, bronze: str, checkpoint: str) ->
     return spark.read.schema(T.StructType(LAKE_EVENT_FIELDS)).parquet(bronze)
 
 
-def partitioned_write(df: DataFrame, path: str, date_col: str, cluster_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def partitioned_write(df: DataFrame, path: str, date_col: str, cluster_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``date_col``, rows clustered within each file.
 
     Rows are rebalanced on the partition column so each date is written by a
@@ -79,6 +79,6 @@ def partitioned_write(df: DataFrame, path: str, date_col: str, cluster_by: list[
     out.write.mode(mode).partitionBy(date_col).parquet(path)
 
 
-def clustered_write(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
+def clustered_write(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted on ``keys``."""
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
