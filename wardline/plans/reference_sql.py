@@ -502,6 +502,48 @@ select subject_id, date_trunc('hour', timezone('UTC', event_time)) as window_sta
 from raw_vitals_sign group by 1, 2"""
 
 
+LAND_VITALS_STREAM = _with(_DECODED) + """
+select subject_id, device_id, event_time, heart_rate, oxygen_level, systolic_bp, diastolic_bp, body_temperature,
+  activity_level, alert_flag, strftime(event_time, '%Y-%m-%d') as event_date
+from decoded"""
+
+INGEST_VITALS_LAKE = """
+select subject_id, device_id, event_time, heart_rate, oxygen_level, systolic_bp, diastolic_bp, body_temperature,
+  activity_level, alert_flag
+from raw_vitals_sign"""
+
+STREAM_VITALS_TO_DATABASE = _with(_DECODED) + """
+select subject_id, cast(device_id as varchar) as device_id, event_time, heart_rate, oxygen_level, systolic_bp,
+  diastolic_bp, body_temperature, activity_level, alert_flag
+from decoded where topic = 'healthcare_vitals'"""
+
+DEDUP_VITALS_MESSAGES_STREAM = _with(_DECODED) + """
+select topic, kafka_partition, kafka_offset, subject_id, device_id, event_time, heart_rate, oxygen_level, systolic_bp,
+  diastolic_bp, body_temperature, activity_level, alert_flag
+from (
+  select d.*, row_number() over (partition by m.value order by d.kafka_timestamp, d.topic, d.kafka_partition, d.kafka_offset) as rn
+  from decoded d join vitals_messages m
+    on m.topic = d.topic and m.kafka_partition = d.kafka_partition and m.kafka_offset = d.kafka_offset
+) x where rn = 1"""
+
+VITALS_HIGH_RISK_EPISODES = _with(FACT_VITALS_CTE) + """,
+risky as (select patient_key, event_time, risk_score from fact_vitals
+          where patient_key is not null and risk_score >= 2 and event_time is not null),
+marked as (
+  select *, case when lag(event_time) over w is null or event_time - lag(event_time) over w > interval 15 minute
+                 then 1 else 0 end as new_episode
+  from risky window w as (partition by patient_key order by event_time)
+),
+numbered as (
+  select *, sum(new_episode) over (partition by patient_key order by event_time
+                                   rows between unbounded preceding and current row) as episode
+  from marked
+)
+select patient_key, min(event_time) as episode_start, max(event_time) as episode_end, count(*) as events,
+  max(risk_score) as max_risk_score
+from numbered group by patient_key, episode"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
     names = [
@@ -516,7 +558,8 @@ def reference_sql() -> dict[str, str]:
         "admissions_by_weekday", "implausible_stays", "weekly_bed_utilization_by_state", "hospital_latest_utilization",
         "icu_over_capacity_weeks", "respiratory_load_by_week", "admissions_per_bed_by_hospital", "alert_distribution",
         "daily_vitals_risk_summary", "patient_risk_profile", "decode_vitals_messages", "vitals_lateness_profile",
-        "vitals_alert_counts_streaming", "vitals_hourly_windows",
+        "vitals_alert_counts_streaming", "vitals_hourly_windows", "land_vitals_stream", "ingest_vitals_lake",
+        "stream_vitals_to_database", "dedup_vitals_messages_stream", "vitals_high_risk_episodes",
     ]
     g = globals()
     return {n: g[n.upper()].strip() for n in names}
