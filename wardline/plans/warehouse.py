@@ -3,8 +3,8 @@
 ``Warehouse`` holds the bronze inputs and builds each silver and gold
 table on first use, reusing the same DataFrame wherever a table feeds
 several others, so one Spark plan shares its scans and exchanges. Build
-it from a folder of source tables, or from a refreshed warehouse root
-whose saved tables are read back instead of being recomputed.
+it from a folder of source tables, or from one refresh run folder whose
+saved tables are read back instead of being recomputed.
 """
 
 from __future__ import annotations
