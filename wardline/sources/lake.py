@@ -69,13 +69,12 @@ def ingest_lake(spark: SparkSession, lake: str, bronze: str, checkpoint: str) ->
 def partitioned_write(df: DataFrame, path: str, date_col: str, cluster_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``date_col``, rows clustered within each file.
 
-    Rows are rebalanced on the partition column so each date is written by a
-    few tasks rather than every task writing a file for every date, and sorted
-    by the cluster keys so Parquet statistics skip row groups on those keys.
+    The rebalance hint shuffles rows by the partition column so each date is
+    written by few tasks, while adaptive execution splits a date too large
+    for one task (a hot day) and merges small ones. Rows are then sorted by
+    the cluster keys so Parquet statistics skip row groups on those keys.
     """
-    out = df.repartitionByRange(date_col, *(cluster_by or []))
-    if cluster_by:
-        out = out.sortWithinPartitions(date_col, *cluster_by)
+    out = df.hint("rebalance", date_col).sortWithinPartitions(date_col, *(cluster_by or []))
     out.write.mode(mode).partitionBy(date_col).parquet(path)
 
 
