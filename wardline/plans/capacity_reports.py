@@ -158,3 +158,20 @@ def capacity_ids_without_placekey(raw_capacity: DataFrame, raw_placekey: DataFra
     return j.where(~F.coalesce(F.col("_usable"), F.lit(False))).select(
         "hospital_pk", "capacity_rows", F.col("_usable").isNotNull().alias("in_crosswalk")
     )
+
+
+def covid_bed_share_by_state_week(fact: DataFrame) -> DataFrame:
+    """Share of occupied inpatient beds held by confirmed COVID-19 adults, per state and week.
+
+    Only rows reporting both measures count, so hospitals that suppress one
+    of them do not skew the share. NULL when no such row or no beds used.
+    """
+    covid, used = F.col("adult_covid_patients_7_day_avg"), F.col("inpatient_beds_used_7_day_avg")
+    both = covid.isNotNull() & used.isNotNull()
+    g = fact.groupBy("state", "collection_week").agg(
+        F.count_distinct(F.when(both, F.col("hospital_key"))).alias("reporting_hospitals"),
+        F.sum(F.when(both, covid)).alias("covid_patients"),
+        F.sum(F.when(both, used)).alias("beds_used"),
+    )
+    share = F.try_divide(F.col("covid_patients"), F.when(F.col("beds_used") > 0, F.col("beds_used")))
+    return g.withColumn("covid_share", share)

@@ -377,3 +377,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     from wardline.plans.refresh import refresh_warehouse as refresh
 
     return refresh(spark, source_dir, workspace(spark, "warehouse"), run_date(spark))
+
+
+def covid_bed_share_by_state_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cap.covid_bed_share_by_state_week(warehouse(spark, source_dir).fact_hospital_capacity)

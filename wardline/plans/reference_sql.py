@@ -544,6 +544,19 @@ select patient_key, min(event_time) as episode_start, max(event_time) as episode
 from numbered group by patient_key, episode"""
 
 
+COVID_BED_SHARE_BY_STATE_WEEK = _CAP + """
+select state, collection_week, reporting_hospitals, covid_patients, beds_used,
+  case when beds_used > 0 then covid_patients / beds_used end as covid_share
+from (
+  select state, collection_week,
+    count(distinct case when adult_covid_patients_7_day_avg is not null and inpatient_beds_used_7_day_avg is not null
+                        then hospital_key end) as reporting_hospitals,
+    sum(case when inpatient_beds_used_7_day_avg is not null then adult_covid_patients_7_day_avg end) as covid_patients,
+    sum(case when adult_covid_patients_7_day_avg is not null then inpatient_beds_used_7_day_avg end) as beds_used
+  from fact_capacity group by 1, 2
+) g"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
     names = [
@@ -560,6 +573,7 @@ def reference_sql() -> dict[str, str]:
         "daily_vitals_risk_summary", "patient_risk_profile", "decode_vitals_messages", "vitals_lateness_profile",
         "vitals_alert_counts_streaming", "vitals_hourly_windows", "land_vitals_stream", "ingest_vitals_lake",
         "stream_vitals_to_database", "dedup_vitals_messages_stream", "vitals_high_risk_episodes",
+        "covid_bed_share_by_state_week",
     ]
     g = globals()
     return {n: g[n.upper()].strip() for n in names}
