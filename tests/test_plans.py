@@ -69,3 +69,10 @@ def test_refresh_checks_pass_and_second_run_keeps_counts(spark):
     assert {"fact_admissions", "dim_hospital", "dim_date"}.isdisjoint(failed)
     status = spark.read.parquet(f"{latest_run(spark, root)}/quality/status").first()
     assert status.passed == (not failed)
+    runs = sorted(spark.read.parquet(f"{root}/runs/*/silver/healthcare_admissions").inputFiles())
+    assert runs
+    keys = [
+        sorted(r.admission_key for r in spark.read.parquet(f"{run}/silver/healthcare_admissions").collect())
+        for run in sorted({f.split("/silver/")[0] for f in runs})
+    ]
+    assert len(keys) == 2 and keys[0] == keys[1]

@@ -73,8 +73,11 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     run = f"{root}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     tables: dict[str, DataFrame] = {}
     for name, kind in RAW_TABLES.items():
-        load_seed(spark, table_path(source_dir, name), kind).write.parquet(f"{run}/bronze/{name}")
-        tables[name] = spark.read.parquet(f"{run}/bronze/{name}")
+        # Silver reads the extract itself: its row keys come from positions in
+        # the extract, so refreshing the same extract gives the same keys.
+        extract = load_seed(spark, table_path(source_dir, name), kind)
+        extract.write.parquet(f"{run}/bronze/{name}")
+        tables[name] = extract
     tables["raw_vitals_sign"] = ingest_lake(
         spark, table_path(source_dir, "raw_vitals_sign"), f"{root}/bronze/raw_vitals_sign", f"{root}/_checkpoints/ingest"
     )
