@@ -86,3 +86,28 @@ def test_strict_refresh_raises_on_failed_checks(spark):
     with pytest.raises(ChecksFailed):
         refresh_warehouse(spark, os.path.join(data_root(), "sf0.001"), root, dt.date(2026, 1, 1), strict=True)
     assert spark.read.parquet(f"{root}/runs/*/quality/checks").where(~F.col("passed")).count() > 0
+
+
+def _csv_field(v) -> str:
+    return "" if v is None else '"' + str(v).replace('"', '""') + '"'
+
+
+def test_csv_extracts_give_the_same_warehouse(spark):
+    import shutil
+
+    src = os.path.join(data_root(), "sf0.001")
+    csv_dir = os.path.join(tempfile.gettempdir(), f"wardline-csv-{uuid.uuid4().hex[:8]}")
+    os.makedirs(csv_dir)
+    for name in ("raw_healthcare_admissions", "raw_hospital_capacity", "raw_hospital_placekey"):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        with open(f"{csv_dir}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(",".join(df.columns) + "\n")
+            for r in df.collect():
+                f.write(",".join(_csv_field(v) for v in r) + "\n")
+    for name in ("raw_vitals_sign", "vitals_messages"):
+        shutil.copy(f"{src}/{name}.parquet", f"{csv_dir}/{name}.parquet")
+    for job in ("load_admissions_seed", "dim_hospital", "admissions_by_hospital", "insurance_mix_by_month",
+                "capacity_rejects", "weekly_bed_utilization_by_state"):
+        a = sorted((tuple(r) for r in getattr(jobs, job)(spark, src).collect()), key=repr)
+        b = sorted((tuple(r) for r in getattr(jobs, job)(spark, csv_dir).collect()), key=repr)
+        assert a == b, job

@@ -19,11 +19,11 @@ from wardline.plans import vitals_reports as vit
 from wardline.plans.settings import admissions_window, run_date, vitals_window
 from wardline.plans.silver import DEFAULT_DATE
 from wardline.plans.warehouse import Warehouse
-from wardline.sources import lake_scan, load_seed, read_table, table_path, workspace
+from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
 from wardline.streaming.codec import decoded_events, undecodable
 
 
-_SOURCE_TABLES = ["raw_healthcare_admissions", "raw_hospital_capacity", "raw_hospital_placekey", "raw_vitals_sign"]
+_SEEDS = ["raw_healthcare_admissions", "raw_hospital_capacity", "raw_hospital_placekey"]
 _PLANS: dict = {}
 
 
@@ -36,8 +36,9 @@ def _source_signature(spark: SparkSession, source_dir: str) -> tuple | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sig = []
-    for name in _SOURCE_TABLES:
-        p = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    paths = [seed_path(spark, source_dir, n) for n in _SEEDS] + [table_path(source_dir, "raw_vitals_sign")]
+    for name in paths:
+        p = jvm.org.apache.hadoop.fs.Path(name)
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
             return None
@@ -72,7 +73,7 @@ def _lake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _seed(spark: SparkSession, source_dir: str, name: str, kind: str) -> DataFrame:
-    return load_seed(spark, table_path(source_dir, name), kind)
+    return load_seed(spark, seed_path(spark, source_dir, name), kind)
 
 
 # bronze loads

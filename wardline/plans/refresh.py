@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import month_start
 from wardline.plans.warehouse import GOLD_TABLES, RAW_TABLES, SILVER_TABLES, Warehouse, all_checks_passed
-from wardline.sources import clustered_write, ingest_lake, load_seed, partitioned_write, table_path
+from wardline.sources import clustered_write, ingest_lake, load_seed, partitioned_write, seed_path, table_path
 
 # How each saved table is laid out: (partition column or None, sort keys).
 # The last sort key is the row key, so range partitioning can split a hot
@@ -75,7 +75,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     for name, kind in RAW_TABLES.items():
         # Silver reads the extract itself: its row keys come from positions in
         # the extract, so refreshing the same extract gives the same keys.
-        extract = load_seed(spark, table_path(source_dir, name), kind)
+        extract = load_seed(spark, seed_path(spark, source_dir, name), kind)
         extract.write.parquet(f"{run}/bronze/{name}")
         tables[name] = extract
     tables["raw_vitals_sign"] = ingest_lake(

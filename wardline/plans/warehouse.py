@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardline.operators.quality import run_checks
 from wardline.plans import gold, silver
 from wardline.plans.checks import DIMENSION_CHECKS, FACT_CHECKS, SILVER_CHECKS
-from wardline.sources import lake_scan, load_seed, table_path
+from wardline.sources import lake_scan, load_seed, seed_path, table_path
 
 RAW_TABLES = {
     "raw_healthcare_admissions": "admissions",
@@ -53,8 +53,8 @@ class Warehouse:
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, as_of: dt.date) -> "Warehouse":
-        """Bronze inputs read straight from ``<source_dir>/<table>.parquet``."""
-        raw = {name: load_seed(spark, table_path(source_dir, name), kind) for name, kind in RAW_TABLES.items()}
+        """Bronze inputs read straight from the extracts and the lake in ``source_dir``."""
+        raw = {name: load_seed(spark, seed_path(spark, source_dir, name), kind) for name, kind in RAW_TABLES.items()}
         vitals = lake_scan(spark, table_path(source_dir, "raw_vitals_sign"))
         return cls(
             spark,

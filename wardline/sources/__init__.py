@@ -1,7 +1,7 @@
 """Readers and writers: source tables, CSV seeds, the vitals lake,
 the message topics and the relational vitals sink."""
 
-from wardline.sources.tables import read_table, table_path, workspace
+from wardline.sources.tables import read_table, seed_path, table_path, workspace
 from wardline.sources.seeds import (
     ADMISSIONS_COLUMNS,
     CAPACITY_COLUMNS,
@@ -32,6 +32,7 @@ __all__ = [
     "normalise_header",
     "partitioned_write",
     "read_table",
+    "seed_path",
     "stream_files",
     "table_path",
     "workspace",

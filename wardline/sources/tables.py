@@ -1,7 +1,8 @@
 """Named source tables and the shared working folder.
 
-A source root is a folder holding one Parquet table per name
-(``<root>/<name>.parquet``). Jobs that must materialise something
+A source root is a folder holding one table per name: Parquet
+(``<root>/<name>.parquet``), or for the three batch extracts also CSV
+(``<root>/<name>.csv``). Jobs that must materialise something
 (bronze tables, stream checkpoints, lake folders) write below the shared
 folder the cluster names in ``spark.checkpoint.dir``; each run takes a
 fresh sub-folder, so nothing is ever cleared or overwritten by accident.
@@ -19,6 +20,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def seed_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where extract ``name`` lives: ``<name>.parquet``, else ``<name>.csv``."""
+    parquet = table_path(root, name)
+    csv = f"{root.rstrip('/')}/{name}.csv"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(parquet)
+    if p.getFileSystem(conf).exists(p):
+        return parquet
+    c = jvm.org.apache.hadoop.fs.Path(csv)
+    return csv if c.getFileSystem(conf).exists(c) else parquet
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
