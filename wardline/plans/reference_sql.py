@@ -557,6 +557,71 @@ from (
 ) g"""
 
 
+SILVER_PATIENTS = _with(SILVER_PATIENTS_CTE) + "select * from silver_patients"
+
+DIM_PATIENT = _with(SILVER_PATIENTS_CTE) + f"""
+select patient_key, lower({_clean('patient_name')}) as patient_name, age, lower({_clean('gender')}) as gender,
+  lower({_clean('blood_type')}) as blood_type, birth_date, 'silver.patients' as source_system
+from silver_patients"""
+
+# Tables whose row key is a free value: the SQL states every other column.
+SILVER_HEALTHCARE_ADMISSIONS_BUT_KEY = _with(SILVER_PATIENTS_CTE, SILVER_ADMISSIONS_CTE) + "select * from silver_admissions"
+
+SILVER_HOSPITAL_CAPACITY_BUT_KEY = _with(SILVER_CAPACITY_CTE) + "select * from silver_capacity"
+
+SILVER_VITALS_SIGN_BUT_KEY = f"""
+select subject_id as patient_key, cast(device_id as bigint) as device_id, event_time,
+  cast(timezone('UTC', event_time) as date) as event_date,
+  cast(heart_rate as bigint) as heart_rate, cast(oxygen_level as bigint) as oxygen_level,
+  cast(systolic_bp as bigint) as systolic_bp, cast(diastolic_bp as bigint) as diastolic_bp,
+  round(cast(body_temperature as double), 1) as body_temperature,
+  coalesce(lower({_clean('activity_level')}), 'unknown') as activity_level, coalesce(alert_flag, false) as alert_flag,
+  heart_rate > 100 as is_tachycardic, oxygen_level < 92 as is_hypoxic, systolic_bp >= 140 as is_hypertensive,
+  cast((case when heart_rate > 100 then 1 else 0 end) + (case when oxygen_level < 92 then 1 else 0 end)
+     + (case when systolic_bp >= 140 then 1 else 0 end) + (case when coalesce(alert_flag, false) then 1 else 0 end) as bigint)
+    as risk_score
+from raw_vitals_sign"""
+
+FACT_VITAL_SIGNS_BUT_KEY = SILVER_VITALS_SIGN_BUT_KEY.replace(
+    "cast(device_id as bigint) as device_id", "cast(cast(device_id as bigint) as varchar) as device_id"
+)
+
+FACT_ADMISSIONS_BUT_KEY = _ADM + """
+select patient_key, hospital_key, insurance_key, admission_date, discharge_date, length_of_stay_days, medical_condition,
+  doctor_name, hospital_name, insurance_provider, billing_amount, room_number, admission_type, medication_name,
+  test_results, cast(1 as bigint) as admission_count
+from fact_admissions"""
+
+FACT_HOSPITAL_CAPACITY_BUT_KEY = _with(SILVER_CAPACITY_CTE, DIM_HOSPITAL_CTE) + f"""
+select dh.hospital_key, c.hospital_pk, c.collection_week, {_clean('c.hospital_name')} as hospital_name,
+  upper({_clean('c.state')}) as state, lower({_clean('c.city')}) as city, {_clean('c.zip_code')} as zip_code,
+  {_clean('c.fips_code')} as fips_code,
+  case when c.total_beds_7_day_avg >= 0 then c.total_beds_7_day_avg end as total_beds_7_day_avg,
+  case when c.inpatient_beds_used_7_day_avg >= 0 then c.inpatient_beds_used_7_day_avg end as inpatient_beds_used_7_day_avg,
+  case when c.total_icu_beds_7_day_avg >= 0 then c.total_icu_beds_7_day_avg end as total_icu_beds_7_day_avg,
+  case when c.icu_beds_used_7_day_avg >= 0 then c.icu_beds_used_7_day_avg end as icu_beds_used_7_day_avg,
+  case when c.inpatient_beds_used_7_day_avg >= 0 and c.total_beds_7_day_avg > 0
+       then c.inpatient_beds_used_7_day_avg / c.total_beds_7_day_avg end as bed_utilization_rate,
+  case when c.icu_beds_used_7_day_avg >= 0 and c.total_icu_beds_7_day_avg > 0
+       then c.icu_beds_used_7_day_avg / c.total_icu_beds_7_day_avg end as icu_utilization_rate,
+  case when c.adult_covid_patients_7_day_avg >= 0 then c.adult_covid_patients_7_day_avg end as adult_covid_patients_7_day_avg,
+  case when c.influenza_patients_7_day_avg >= 0 then c.influenza_patients_7_day_avg end as influenza_patients_7_day_avg
+from silver_capacity c join dim_hospital dh on dh.hospital_pk = c.hospital_pk
+where c.collection_week is not null"""
+
+
+def reference_sql_but_key() -> dict[str, tuple[str, str]]:
+    """Job name to (row key column, SQL stating every other column)."""
+    return {
+        "silver_healthcare_admissions": ("admission_key", SILVER_HEALTHCARE_ADMISSIONS_BUT_KEY.strip()),
+        "silver_hospital_capacity": ("capacity_key", SILVER_HOSPITAL_CAPACITY_BUT_KEY.strip()),
+        "silver_vitals_sign": ("vital_key", SILVER_VITALS_SIGN_BUT_KEY.strip()),
+        "fact_admissions": ("admission_key", FACT_ADMISSIONS_BUT_KEY.strip()),
+        "fact_hospital_capacity": ("capacity_key", FACT_HOSPITAL_CAPACITY_BUT_KEY.strip()),
+        "fact_vital_signs": ("vital_key", FACT_VITAL_SIGNS_BUT_KEY.strip()),
+    }
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
     names = [
@@ -573,7 +638,7 @@ def reference_sql() -> dict[str, str]:
         "daily_vitals_risk_summary", "patient_risk_profile", "decode_vitals_messages", "vitals_lateness_profile",
         "vitals_alert_counts_streaming", "vitals_hourly_windows", "land_vitals_stream", "ingest_vitals_lake",
         "stream_vitals_to_database", "dedup_vitals_messages_stream", "vitals_high_risk_episodes",
-        "covid_bed_share_by_state_week",
+        "covid_bed_share_by_state_week", "silver_patients", "dim_patient",
     ]
     g = globals()
     return {n: g[n.upper()].strip() for n in names}
