@@ -76,3 +76,17 @@ def test_refresh_checks_pass_and_second_run_keeps_counts(spark):
         for run in sorted({f.split("/silver/")[0] for f in runs})
     ]
     assert len(keys) == 2 and keys[0] == keys[1]
+
+
+def test_refresh_counts_equal_the_tables_built_in_memory(spark):
+    src = os.path.join(data_root(), "sf0.001")
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/refresh-counts"
+    counts = {(r.layer, r.table_name): r.rows for r in refresh_warehouse(spark, src, root, dt.date(2026, 1, 1)).collect()}
+    w = Warehouse.from_sources(spark, src, dt.date(2026, 1, 1))
+    for (layer, name), rows in counts.items():
+        if layer == "bronze":
+            want = spark.read.parquet(f"{src}/{name}.parquet").count()
+        else:
+            want = w.table(name).count()
+        assert rows == want, (layer, name)
+    assert len(counts) == 17
