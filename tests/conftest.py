@@ -50,7 +50,10 @@ SCHEMAS = {
 
 
 def admission(**kw) -> dict:
-    """One raw admission row; fields not given are valid and ordinary."""
+    """One raw admission row; fields not given are valid and ordinary.
+
+    Patient, doctor, hospital and payer names in the tests are made up.
+    """
     row = {
         "name": "Ann Lee", "age": "40", "gender": "Female", "blood_type": "A+", "medical_condition": "Asthma",
         "date_of_admission": "2020-02-10", "doctor": "Doc One", "hospital": "General Hospital",
@@ -62,7 +65,7 @@ def admission(**kw) -> dict:
 
 
 def capacity(**kw) -> dict:
-    """One raw capacity row; fields not given are valid and ordinary."""
+    """One raw capacity row; fields not given are valid and ordinary (made up for the tests)."""
     row = {
         "_hospital_pk": "000001", "collection_week": "2021-01-01", "state": "TX", "hospital_name": "General Hospital",
         "address": "1 Main St", "city": "Austin", "zip": "73301", "hospital_subtype": "Short Term", "fips_code": "48453",

@@ -1,4 +1,7 @@
-"""Hand-worked edge cases of the silver and gold models."""
+"""Hand-worked edge cases of the silver and gold models.
+
+All names and records below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""CSV seeds, report ordering, planted check faults and the strict refresh."""
+"""CSV seeds, report ordering, planted check faults and the strict refresh.
+
+The extract rows written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Stream jobs: restarts, late events, exactly-once results, and the codec."""
+"""Stream jobs: restarts, late events, exactly-once results, and the codec.
+
+The vitals events and messages below are made up for the tests.
+"""
 
 from __future__ import annotations
 
