@@ -251,7 +251,10 @@ def test_episodes_from_stream_equal_batch(spark):
         stream = spark.readStream.schema(LAKE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
         sj.run_high_risk_log(stream, log, ckpt).awaitTermination()
     got = rows(sj.episodes(spark.read.parquet(log)))
-    t = lambda m: dt.datetime(2026, 1, 10, 12, 0) + dt.timedelta(minutes=m)
+
+    def t(m):
+        return dt.datetime(2026, 1, 10, 12, 0) + dt.timedelta(minutes=m)
+
     # late event at minute 25 merges 10 and 40 into one episode
     assert got == [("p", t(0), t(40), 4, 3), ("q", t(0), t(0), 1, 2)]
     before_late = rows(sj.episodes(sj.high_risk_events(spark.createDataFrame(a, LAKE_SCHEMA))))
