@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,17 @@ LAYOUT = {
 }
 
 
+# Tables of one layer are written by this many concurrent Spark jobs.
+PARALLEL_WRITES = 4
+
+
+def _write_all(writes) -> None:
+    """Run independent writes concurrently; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def save(df: DataFrame, path: str, name: str) -> None:
     part, keys = LAYOUT[name]
     if part == "admission_month":
@@ -75,9 +87,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     for name, kind in RAW_TABLES.items():
         # Silver reads the extract itself: its row keys come from positions in
         # the extract, so refreshing the same extract gives the same keys.
-        extract = load_seed(spark, seed_path(spark, source_dir, name), kind)
-        extract.write.parquet(f"{run}/bronze/{name}")
-        tables[name] = extract
+        tables[name] = load_seed(spark, seed_path(spark, source_dir, name), kind)
+    _write_all([lambda n=n: tables[n].write.parquet(f"{run}/bronze/{n}") for n in RAW_TABLES])
     tables["raw_vitals_sign"] = ingest_lake(
         spark, table_path(source_dir, "raw_vitals_sign"), f"{root}/bronze/raw_vitals_sign", f"{root}/_checkpoints/ingest"
     )
@@ -97,8 +108,9 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     # checks use those frames, so no table is recomputed or listed again.
     for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         w = build()
+        frames = {n: w.table(n) for n in names}
+        _write_all([lambda n=n: save(frames[n], f"{run}/{layer}/{n}", n) for n in names])
         for name in names:
-            save(w.table(name), f"{run}/{layer}/{name}", name)
             tables[name] = spark.read.parquet(f"{run}/{layer}/{name}")
 
     saved = build()
