@@ -156,15 +156,27 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def silver_report(self) -> DataFrame:
+    @cached_property
+    def _silver_report(self) -> DataFrame:
         return self.check_report(SILVER_CHECKS)
 
-    def dimension_report(self) -> DataFrame:
+    @cached_property
+    def _dimension_report(self) -> DataFrame:
         return self.check_report(DIMENSION_CHECKS)
 
-    def fact_report(self) -> DataFrame:
+    @cached_property
+    def _fact_report(self) -> DataFrame:
         return self.check_report(FACT_CHECKS)
 
+    def silver_report(self) -> DataFrame:
+        return self._silver_report
+
+    def dimension_report(self) -> DataFrame:
+        return self._dimension_report
+
+    def fact_report(self) -> DataFrame:
+        return self._fact_report
+
 
 def all_checks_passed(report: DataFrame) -> DataFrame:
     """One row: ``passed`` is true when every check of the report passed."""
