@@ -281,3 +281,21 @@ def test_a_replayed_batch_counts_once(spark):
     sj.hourly_partials(spark.createDataFrame(events, LAKE_SCHEMA)).write.parquet(sj._attempt_path(parts, 0))
     got = sj.combine_hourly(sj.newest_attempts(sj.read_batches(spark, parts))).collect()
     assert [r.events for r in got] == [3]
+
+
+def test_compaction_keeps_the_result(spark):
+    folder, parts, snaps, ckpt = fresh("lakefiles"), fresh("partials"), fresh("snapshots"), fresh("ckpt")
+    batches = [[_lake_event("s1", m, hr=60 + m) for m in (0, 10)], [_lake_event("s1", 20), _lake_event("s2", 5)],
+               [_lake_event("s1", 70, alert=True)]]
+    results = []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, LAKE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i}")
+        stream = spark.readStream.schema(LAKE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+        sj.run_hourly_windows(stream, parts, ckpt).awaitTermination()
+        if i == 1:
+            sj.compact_partials(spark, parts, snaps, sj.merge_hourly)
+        results.append(rows(sj.combine_hourly(sj.current_partials(spark, parts, snaps))))
+    want = rows(sj.combine_hourly(sj.hourly_partials(spark.createDataFrame([e for b in batches for e in b], LAKE_SCHEMA))))
+    assert results[-1] == want
+    assert sj.compact_partials(spark, parts, snaps, sj.merge_hourly).endswith(f"upto={2:020d}")
+    assert rows(sj.combine_hourly(sj.current_partials(spark, parts, snaps))) == want
