@@ -2,7 +2,8 @@
 
 A plain ``lag`` window partitioned by the key puts a hot key's events in
 one task. Instead events are first sessionised inside (key, time bucket)
-slices, which spreads a hot key over many tasks. Only the first and last
+slices, which spreads a hot key over many tasks; shorter slices spread it
+further at the cost of more slice edges to merge. Only the first and last
 session of each slice can touch a neighbouring slice, so just those are
 merged in a second, much smaller pass; sessions strictly inside a slice
 are already final. The second pass holds at most two rows per populated
