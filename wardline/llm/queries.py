@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, language, packing, quality, secrets, token_files, toxicity
+from wardline.llm import decontamination, language, near_duplicates, packing, quality, secrets, token_files, toxicity
 from wardline.llm.labelled import bucket_of_id
 from wardline.sources.tables import read_table, workspace
 
@@ -76,3 +76,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = bucket_of_id(F.col("doc_id"), 5) == 0
     model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels"), ~held_out)
     return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_duplicates.group_near_duplicates(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
