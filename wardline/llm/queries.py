@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, language, near_duplicates, packing, quality, secrets, token_files, toxicity
+from wardline.llm import decontamination, language, near_duplicates, packing, quality, secrets, token_files, toxicity, warc
 from wardline.llm.labelled import bucket_of_id
 from wardline.sources.tables import read_table, workspace
 
@@ -81,3 +81,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates.group_near_duplicates(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What WARC archives of all pages hold, read back from the files."""
+    path = workspace(spark, "warc")
+    warc.write_pages(read_table(spark, root, "pages"), path)
+    return warc.read_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
