@@ -6,32 +6,16 @@ from collections.abc import Iterable, Iterator, Sequence
 
 
 class SuffixAutomaton:
-    """Finds, while words stream by, the passages of given items that end at each word.
+    """Finds, while words stream by, the longest run that ends at each word and stands in any added sequence."""
 
-    A passage is ``n`` consecutive words of an item, or all words of a
-    shorter item.
-    """
-
-    def __init__(self, items: Iterable[tuple[object, Sequence[int]]], n: int):
+    def __init__(self) -> None:
         self._next: list[dict[int, int]] = [{}]
         self._link, self._length = [-1], [0]
-        items = list(items)
-        for _, words in items:
-            state = 0
-            for word in words:
-                state = self._extend(state, word)
-        passages: dict[int, dict[int, set]] = {}
-        for key, words in items:
-            size = min(n, len(words))
-            for i, (state, length) in enumerate(self.match(words)):
-                if size and i + 1 >= size:
-                    while self._length[self._link[state]] >= size:
-                        state = self._link[state]
-                    passages.setdefault(state, {}).setdefault(size, set()).add(key)
-        #: For each state, the sizes and items of the passages that are suffixes of it.
-        self._passages: list[list[tuple[int, set]]] = [[] for _ in self._next]
-        for state in sorted(range(1, len(self._next)), key=self._length.__getitem__):
-            self._passages[state] = [*self._passages[self._link[state]], *sorted(passages.get(state, {}).items())]
+
+    def add(self, words: Iterable[int]) -> None:
+        state = 0
+        for word in words:
+            state = self._extend(state, word)
 
     def _add(self, length: int, link: int, following: dict[int, int]) -> int:
         self._length.append(length)
@@ -74,6 +58,32 @@ class SuffixAutomaton:
                 state, length = self._next[state][word], length + 1
             yield state, length
 
+
+class ItemAutomaton(SuffixAutomaton):
+    """Finds the passages of given items.
+
+    A passage is ``n`` consecutive words of an item, or all words of a
+    shorter item.
+    """
+
+    def __init__(self, items: Iterable[tuple[object, Sequence[int]]], n: int):
+        super().__init__()
+        items = list(items)
+        for _, words in items:
+            self.add(words)
+        passages: dict[int, dict[int, set]] = {}
+        for key, words in items:
+            size = min(n, len(words))
+            for i, (state, _) in enumerate(self.match(words)):
+                if size and i + 1 >= size:
+                    while self._length[self._link[state]] >= size:
+                        state = self._link[state]
+                    passages.setdefault(state, {}).setdefault(size, set()).add(key)
+        #: For each state, the sizes and items of the passages that are suffixes of it.
+        self._passages: list[list[tuple[int, set]]] = [[] for _ in self._next]
+        for state in sorted(range(1, len(self._next)), key=self._length.__getitem__):
+            self._passages[state] = [*self._passages[self._link[state]], *sorted(passages.get(state, {}).items())]
+
     def passages(self, words: Iterable[int]) -> Iterator[tuple[int, int, set]]:
         """``(first word, end, items)`` of each passage found among ``words``."""
         for i, (state, length) in enumerate(self.match(words)):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.automaton import SuffixAutomaton
+from wardline.llm.automaton import ItemAutomaton
 from wardline.llm.spans import merged_spans, replace_spans, with_text
 from wardline.llm.words import ALPHANUMERIC, Block, Words, covered, find_words, per_text, text_blocks, windows, word_bounds
 from wardline.sources.tables import workspace
@@ -33,7 +33,7 @@ _SPAN = pa.struct([(name, pa.int32()) for name in ("start", "end", "first", "las
 class Passages(NamedTuple):
     """What a worker needs to find items: their automaton, and the hashes of their runs of ``size`` words."""
 
-    automaton: SuffixAutomaton
+    automaton: ItemAutomaton
     size: int
     grams: np.ndarray
 
@@ -48,7 +48,7 @@ def item_passages(items: list[tuple[int | None, str]], passage: int) -> Passages
         done += block.n
     size = min([3, passage, *(len(words) for _, words in sequences if words)])
     grams = np.unique(np.concatenate([windows(words, size)[1] for _, words in parsed]))
-    return Passages(SuffixAutomaton(sequences, passage), size, grams)
+    return Passages(ItemAutomaton(sequences, passage), size, grams)
 
 
 def _match(block: Block, items: Passages) -> dict[str, object]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, language, near_duplicates, packing, quality, secrets, token_files, toxicity, warc
+from wardline.llm import decontamination, language, near_duplicates, packing, quality, repeated_passages, secrets, token_files, toxicity, warc
 from wardline.llm.labelled import bucket_of_id
 from wardline.sources.tables import read_table, workspace
 
@@ -88,3 +88,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = workspace(spark, "warc")
     warc.write_pages(read_table(spark, root, "pages"), path)
     return warc.read_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_repeated_passages(docs)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
