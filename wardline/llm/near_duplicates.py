@@ -27,6 +27,10 @@ BANDS, BAND_SLOTS = 30, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Pairs whose signatures agree less than this far below the threshold aren't compared (five standard deviations).
 MARGIN = 0.165
+#: The same for texts that neither star has linked, where the members of a band meet one another (two standard deviations).
+CLOSE_MARGIN = 0.065
+#: Most members of a band in one block; larger bands are compared block by block.
+BLOCK_MEMBERS = 1000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,51 +102,80 @@ def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two columns of texts by their shingles; 0 if neither has any."""
-    out = []
-    for i in range(len(a)):
-        pair = next(text_blocks(pa.array([a[i].as_py(), b[i].as_py()], pa.string()), limit=1 << 62))
-        text, key, count = shingles(pair)
-        one, other = text == 0, text == 1
-        _, i, j = np.intersect1d(key[one], key[other], assume_unique=True, return_indices=True)
-        shared = np.minimum(count[one][i], count[other][j]).sum()
-        out.append(shared / max(1, count.sum() - shared))
-    return pa.array(out, pa.float64())
+    out = [np.zeros(0)]
+    step = 256
+    for i in range(0, len(a), step):
+        both = pa.concat_arrays([a[i : i + step], b[i : i + step]])
+        n = len(both) // 2
+        text, key, count = shingles(next(text_blocks(both, limit=1 << 62)))
+        total = np.bincount(text % n, weights=count, minlength=n)
+        pair, other = text % n, text >= n
+        order = np.lexsort((other, key, pair))
+        pair, key, count, other = pair[order], key[order], count[order], other[order]
+        met = np.flatnonzero((pair[1:] == pair[:-1]) & (key[1:] == key[:-1]) & other[1:] & ~other[:-1])
+        shared = np.bincount(pair[met], weights=np.minimum(count[met], count[met + 1]), minlength=n)
+        out.append(shared / np.maximum(1, total - shared))
+    return pa.array(np.concatenate(out))
+
+
+def _side(texts: DataFrame, name: str, column: str) -> DataFrame:
+    return texts.select(F.col("row").alias(name), F.col(column).alias(f"{column}_{name}"))
+
+
+def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those pairs ``a, b`` of rows whose signatures don't rule out a link."""
+    alike = F.arrow_udf(agreement, DoubleType())("signature_a", "signature_b") >= least - MARGIN
+    return pairs.join(_side(texts, "a", "signature"), "a").join(_side(texts, "b", "signature"), "b").where(alike).select("a", "b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those pairs ``a, b`` of rows whose texts are similar enough."""
-    side = lambda name, *columns: texts.select(F.col("row").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    alike = F.arrow_udf(agreement, DoubleType())("signature_a", "signature_b") >= least - MARGIN
-    likely = saved(pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b").where(alike).select("a", "b"), "candidates")
-    both = likely.join(side("a", "text"), "a").join(side("b", "text"), "b")
+    both = saved(pairs, "candidates").join(_side(texts, "a", "text"), "a").join(_side(texts, "b", "text"), "b")
     return both.where(F.arrow_udf(similarity, DoubleType())("text_a", "text_b") >= least).select("a", "b")
 
 
+def _compare(members: pa.Table) -> pa.Table:
+    """Pairs of different groups whose signatures are close, between two blocks of a band or within one."""
+    low, high = members["low"][0].as_py(), members["high"][0].as_py()
+    block, row, group = (members[c].to_numpy() for c in ("block", "row", "group"))
+    slots = np.frombuffer(b"".join(members["signature"].to_pylist()), "<u2").reshape(-1, SLOTS)
+    one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    found: list[tuple[np.ndarray, np.ndarray]] = [(row[:0], row[:0])]
+    for i in one:
+        apart = other[(group[other] != group[i]) & ((low != high) | (row[other] > row[i]))]
+        close = apart[(slots[apart] == slots[i]).mean(axis=1) >= members["least"][0].as_py()]
+        found.append((np.full(len(close), row[i]), row[close]))
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def _groups(rows: DataFrame, least: float) -> DataFrame:
     """``id, root`` for the rows ``row, text, signature`` (distinct texts) that are linked to a smaller row."""
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND_SLOTS * i + 1, 2 * BAND_SLOTS)) for i in range(BANDS)]
     bands = rows.select("row", F.explode(F.array(*keys)).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("band")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(bands.join(shared, "band"), "bands")
-    texts = saved(rows.join(members.select("row").distinct(), "row", "left_semi"), "candidates")
+    company = members.groupBy("row").agg(F.sum("n").alias("company"))
+    texts = saved(rows.join(company, "row"), "candidates")
     none = texts.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
     links, groups = none, none.toDF("id", "root")
 
-    def placed() -> DataFrame:
+    def apart(members: DataFrame) -> DataFrame:
         """Members of the bands that still hold several groups, with their group."""
-        own = members.join(groups.withColumnRenamed("id", "row"), "row", "left").select("band", "row", F.coalesce("root", "row").alias("group"))
-        mixed_bands = own.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        return own.join(mixed_bands.select("band"), "band")
+        own = members.join(groups.withColumnRenamed("id", "row"), "row", "left").withColumn("group", F.coalesce("root", "row")).drop("root")
+        several = own.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        return own.join(several.select("band"), "band")
 
-    # Stars first: all members of a band against one, another one each time. This joins large groups without
-    # all of their pairs. When it stops paying, the members of different groups are compared in full.
+    # Stars first: all members of a band against one, which joins large groups without all of their pairs.
+    # The first time it is the member with most company, mostly the text that others were copied from.
+    members = saved(members.join(company, "row"), "bands")
     attempt = found = 0
     while True:
-        own = placed()
-        centre = own.groupBy("band").agg(F.min(F.struct(F.xxhash64("row", F.lit(attempt)), F.struct("row", "group").alias("centre"))).alias("first"))
-        star = own.join(centre.select("band", "first.centre"), "band").where("group != centre.group")
+        own = apart(members)
+        order = F.struct(F.lit(0) if attempt else -F.col("company"), F.xxhash64("row", F.lit(attempt)), F.struct("row", "group").alias("centre"))
+        star = own.join(own.groupBy("band").agg(F.min(order).alias("first")).select("band", "first.centre"), "band").where("group != centre.group")
         pairs = star.select(F.least("row", "centre.row").alias("a"), F.greatest("row", "centre.row").alias("b")).distinct()
-        new = saved(_linked(pairs, texts, least), "links")
+        new = saved(_linked(_likely(pairs, texts, least), texts, least), "links")
         n = new.count()
         if n:
             links = links.unionAll(new)
@@ -150,11 +183,14 @@ def _groups(rows: DataFrame, least: float) -> DataFrame:
         attempt, found = attempt + 1, found + n
         if n <= 0.1 * found:
             break
-    own = saved(placed(), "bands")
-    sets = own.select("band", "group").distinct()
-    apart = sets.join(sets.select("band", F.col("group").alias("other")), "band").where("group < other")
-    pairs = apart.join(own.withColumnRenamed("row", "a"), ["band", "group"]).join(own.toDF("band", "b", "other"), ["band", "other"])
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    # Then the members of different groups against one another; in bands of two the star has done that.
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    own = apart(members.where("n > 2")).join(texts.select("row", "signature"), "row").withColumn("block", F.pmod(F.xxhash64("row"), blocks))
+    cells = own.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "row", "group", "signature", F.lit(least - CLOSE_MARGIN).alias("least")
+    )
+    pairs = cells.groupBy("band", "low", "high").applyInArrow(_compare, "a bigint, b bigint").distinct()
     new = saved(_linked(pairs, texts, least), "links")
     return groups if new.isEmpty() else components(links.unionAll(new))
 
