@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.components import saved
 from wardline.llm.tokens import END, encoder
 from wardline.llm.words import text_blocks
 from wardline.sources.tables import workspace
@@ -166,4 +167,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
     Only documents longer than a sequence are cut. Rows without an id or
     with a repeated one are packed like all others.
     """
-    return pack_sequences(token_pieces(docs, tokenizer, capacity.tokens), capacity)
+    pieces = saved(token_pieces(docs, tokenizer, capacity.tokens), "pieces")  # the sort reads them twice
+    return pack_sequences(pieces, capacity)

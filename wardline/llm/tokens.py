@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
-#: Pieces remembered by a Python worker; beyond it the memory starts anew.
-REMEMBERED = 600_000
+#: Pieces remembered by a Python worker; beyond it those of the current texts stay.
+REMEMBERED = 1_200_000
 _ODD_SPACE = re.compile(r"^ | $| (?=\s)|\s(?= )")
 END = b"\0\0\0\0"
+#: Stands between pieces that are encoded together. No other character gives its last id.
+_MARK = " \x01"
+_TOGETHER = 2000
 
 
 class Encoder:
@@ -34,15 +38,34 @@ class Encoder:
         self._later: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, memory: dict[str, bytes], pieces: set[str], before: str) -> None:
-        new = list(pieces - memory.keys())
+    def _encode_words(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that follow a space."""
+        mark = self._encode([_MARK])[0]
+        out = []
+        for i in range(0, len(pieces), _TOGETHER):
+            part = pieces[i : i + _TOGETHER]
+            ids = self._encode(["".join([f" {p}{_MARK}" for p in part])])[0]
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(mark, "<u4")[-1]) + 4
+            start = 0
+            for end in ends.tolist():
+                out.append(ids[start : end - len(mark)])
+                start = end
+        return out
+
+    def _learn(self, memory: dict[str, bytes], pieces: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        new = pieces - memory.keys()
         if len(memory) + len(new) > REMEMBERED:
+            known = {p: memory[p] for p in pieces & memory.keys()}
             memory.clear()
-            new = list(pieces)
-        memory.update(zip(new, self._encode([before + p for p in new]), strict=True))
+            memory.update(known)
+        # pieces with other white space or control characters are encoded one by one
+        odd = [p for p in new if not p.isprintable()]
+        plain = [p for p in new if p.isprintable()]
+        memory.update(zip(plain, encode(plain), strict=True))
+        before = " " if memory is self._later else ""
+        memory.update(zip(odd, self._encode([before + p for p in odd]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens."""
@@ -50,8 +73,8 @@ class Encoder:
         split = [t.split(" ") for t in texts]
         for i in whole:
             split[i] = [""]
-        self._learn(self._first, {p[0] for p in split}, "")
-        self._learn(self._later, set(chain.from_iterable(p[1:] for p in split)), " ")
+        self._learn(self._first, {p[0] for p in split}, self._encode)
+        self._learn(self._later, set(chain.from_iterable(p[1:] for p in split)), self._encode_words)
         first, later = self._first, self._later.__getitem__
         out = [first[p[0]] + b"".join(map(later, p[1:])) for p in split]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
