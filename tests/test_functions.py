@@ -55,7 +55,7 @@ def test_parse_int(spark, raw, want):
 
 @pytest.mark.parametrize(
     "raw, want",
-    [("12.5", 12.5), ("-1.00", -1.0), ("0", 0.0), (".5", 0.5), ("1e3", 1000.0), ("NaN", None), ("Infinity", None),
+    [("12.5", 12.5), ("12.5\n", None), ("-1.00", -1.0), ("0", 0.0), (".5", 0.5), ("1e3", 1000.0), ("NaN", None), ("Infinity", None),
      ("1,234.5", None), ("1d", None), ("", None), (" 12", None)],
 )
 def test_parse_decimal(spark, raw, want):
@@ -64,7 +64,7 @@ def test_parse_decimal(spark, raw, want):
 
 @pytest.mark.parametrize(
     "raw, want",
-    [("2021-03-05", dt.date(2021, 3, 5)), ("2021-3-5", dt.date(2021, 3, 5)), ("2021-02-30", None), ("2020", None),
+    [("2021-03-05", dt.date(2021, 3, 5)), ("2021-3-5", dt.date(2021, 3, 5)), ("2021-03-05\n", None), ("2021-02-30", None), ("2020", None),
      ("2020/02/03", None), ("03/05/2021", None), ("2020-02-03 00:00:00", None), ("2020-02-03 junk", None),
      ("bad", None), ("", None)],
 )

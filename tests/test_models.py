@@ -93,9 +93,9 @@ def test_negative_age_kept_and_check_fails(spark, source_dir):
 
 
 def test_extreme_ages_give_no_birth_date(spark, source_dir):
-    root = source_dir(raw_healthcare_admissions=[admission(age="-9223372036854775808"), admission(name="B", age="99999")])
+    root = source_dir(raw_healthcare_admissions=[admission(age="-9223372036854775808"), admission(name="B", age="99999"), admission(name="C", age="2500")])
     got = {r.patient_name: r.birth_date for r in wh(spark, root).patients.collect()}
-    assert got == {"Ann Lee": None, "B": None}
+    assert got == {"Ann Lee": None, "B": None, "C": None}
 
 
 def test_birth_date_on_leap_day(spark):

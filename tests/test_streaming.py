@@ -299,3 +299,35 @@ def test_compaction_keeps_the_result(spark):
     assert results[-1] == want
     assert sj.compact_partials(spark, parts, snaps, sj.merge_hourly).endswith(f"upto={2:020d}")
     assert rows(sj.combine_hourly(sj.current_partials(spark, parts, snaps))) == want
+
+
+def test_half_written_attempts_do_not_count(spark, tmp_path):
+    events = spark.createDataFrame([("a", dt.datetime(2026, 1, 1, 7, m), 70) for m in range(9)], "subject_id string, event_time timestamp, heart_rate int")
+    full = events.selectExpr("*", "1 AS oxygen_level", "1 AS systolic_bp", "true AS alert_flag")
+    parts, snaps = str(tmp_path / "parts"), str(tmp_path / "snaps")
+    sj.hourly_partials(full).write.parquet(f"{parts}/batch_id=0/attempt=00000000000000000001a")
+    sj.hourly_partials(full.limit(2)).write.parquet(f"{parts}/batch_id=0/attempt=00000000000000000002b")
+    (tmp_path / "parts/batch_id=0/attempt=00000000000000000002b/_SUCCESS").unlink()
+    assert sj.combine_hourly(sj.newest_attempts(sj.read_batches(spark, parts))).first().events == 9
+    sj.compact_partials(spark, parts, snaps, sj.merge_hourly)
+    assert sj.combine_hourly(sj.current_partials(spark, parts, snaps)).first().events == 9
+
+
+def test_streams_over_empty_sources_give_empty_tables(spark, source_dir):
+    root = source_dir()
+    jobs = [sj.vitals_hourly_windows, sj.vitals_alert_counts_streaming, sj.dedup_vitals_messages_stream, sj.vitals_high_risk_episodes, sj.stream_vitals_to_database]
+    for job in jobs:
+        result = job(spark, root)
+        assert result.count() == 0 and result.columns
+
+
+def test_any_message_can_be_decoded(spark):
+    # made up: values that a faulty producer might send
+    values = [
+        b'{"subject_id":"a","event_time":9223372036854775807}', b'{"subject_id":"a"} xyz', b'{"subject_id":"a"}{"subject_id":"b"}',
+        b'{"subject_id":"a","subject_id":"b"}', b'{"subject_id":"c","device_id":"12\\n"}', b'{"subject_id":"a"}] x', b'{"subject_id":"a"},1',
+    ]
+    messages = spark.createDataFrame([("t", 0, i, None, v) for i, v in enumerate(values)], sj.MESSAGE_SCHEMA)
+    got = decoded_events(messages).select("kafka_offset", "subject_id", "device_id", "event_time").collect()
+    assert sorted(map(tuple, got)) == [(0, "a", None, None), (3, "b", None, None), (4, "c", None, None)]
+    assert {r.kafka_offset for r in undecodable(messages).collect()} == {1, 2, 5, 6}

@@ -28,8 +28,6 @@ from wardline.functions import (
 )
 
 DEFAULT_DATE = dt.date(1900, 1, 1)
-# Ages beyond this many years cannot give a birth date.
-MAX_AGE_YEARS = 9999
 
 
 def admission_fields(raw: DataFrame) -> DataFrame:
@@ -73,9 +71,12 @@ def valid_admission() -> Column:
 
 
 def birth_date(as_of: dt.date | Column, age: Column) -> Column:
-    """``as_of`` minus ``age`` years; Feb 29 falls back to Feb 28."""
+    """``as_of`` minus ``age`` years; Feb 29 falls back to Feb 28.
+
+    NULL where the result lies outside the years 1 to 9999 that a date can hold.
+    """
     base = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return F.when(age.between(-MAX_AGE_YEARS, MAX_AGE_YEARS), F.add_months(base, (age * -12).cast("int")))
+    return F.when(age.between(F.year(base) - 9999, F.year(base) - 1), F.add_months(base, (age * -12).cast("int")))
 
 
 def patients(raw_admissions: DataFrame, as_of: dt.date, fold_case: bool = False) -> DataFrame:
