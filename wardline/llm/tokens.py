@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 
 #: Pieces remembered by a Python worker; beyond it those of the current texts stay.
-REMEMBERED = 1_200_000
+REMEMBERED = 500_000
 _ODD_SPACE = re.compile(r"^ | $| (?=\s)|\s(?= )")
 END = b"\0\0\0\0"
 #: Stands between pieces that are encoded together. No other character gives its last id.
