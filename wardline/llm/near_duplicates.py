@@ -32,6 +32,9 @@ CLOSE_MARGIN = 0.065
 #: Most members of a band in one block; larger bands are compared block by block.
 BLOCK_MEMBERS = 1000
 
+#: Points of all processes that are drawn together; bounds the memory of a task.
+POINTS_AT_ONCE = 300_000
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,11 +67,13 @@ def earliest_points(text: np.ndarray, key: np.ndarray, count: np.ndarray, n: int
     if not parts:
         return earliest
     text, seed, rate, share = (np.concatenate(x) for x in zip(*parts, strict=True))
-    time, done, points = np.zeros(len(text)), 0, 1
+    time, done = np.zeros(len(text)), 0
     while len(text):
+        points = min(64, max(1, POINTS_AT_ONCE // len(text))) if done else 1
         number = np.arange(done + 1, done + points + 1, dtype=np.uint64) * _GOLDEN
         bits = mixed(seed[:, None] + number)
-        times = time[:, None] + np.cumsum(-np.log1p(-_uniform(bits)) / rate[:, None], axis=1)
+        gaps = -np.log1p(-_uniform(bits)) / rate[:, None]
+        times = np.cumsum(np.column_stack([time, gaps]), axis=1)[:, 1:]  # one by one, so the same for any number of points
         more = mixed(bits)
         # of a range that the count only partly fills, the points beyond the count don't exist
         real = _uniform(mixed(more)) < share[:, None]
@@ -77,7 +82,7 @@ def earliest_points(text: np.ndarray, key: np.ndarray, count: np.ndarray, n: int
         # a process is over once its next points are later than all that its text has kept
         on = times[:, -1] < earliest.max(axis=1)[text]
         text, seed, rate, share, time = text[on], seed[on], rate[on], share[on], times[on, -1]
-        done, points = done + points, 16
+        done += points
     return earliest
 
 
