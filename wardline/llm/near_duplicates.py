@@ -11,6 +11,8 @@ links found.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +31,8 @@ SLOTS = BANDS * BAND_SLOTS
 MARGIN = 0.165
 #: The same for texts that neither star has linked, where the members of a band meet one another (two standard deviations).
 CLOSE_MARGIN = 0.065
-#: Most members of a band in one block; larger bands are compared block by block.
-BLOCK_MEMBERS = 1000
+#: Most members of a band, and about the most bytes of their texts, in one block; larger bands are compared block by block.
+BLOCK_MEMBERS, BLOCK_TEXT = 1000, 8_000_000
 
 #: Points of all processes that are drawn together; bounds the memory of a task.
 POINTS_AT_ONCE = 300_000
@@ -105,6 +107,17 @@ def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((slots(a) == slots(b)).mean(axis=1) if len(a) else np.zeros(0))
 
 
+def _all_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``shingles`` of any number of texts, found block by block."""
+    parts, first = [], 0
+    for block in text_blocks(texts):
+        text, key, count = shingles(block)
+        parts.append((text + first, key, count))
+        first += block.n
+    text, key, count = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return text, key, count
+
+
 def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two columns of texts by their shingles; 0 if neither has any."""
     out = [np.zeros(0)]
@@ -112,7 +125,7 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     for i in range(0, len(a), step):
         both = pa.concat_arrays([a[i : i + step], b[i : i + step]])
         n = len(both) // 2
-        text, key, count = shingles(next(text_blocks(both, limit=1 << 62)))
+        text, key, count = _all_shingles(both)
         total = np.bincount(text % n, weights=count, minlength=n)
         pair, other = text % n, text >= n
         order = np.lexsort((other, key, pair))
@@ -139,27 +152,64 @@ def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.where(F.arrow_udf(similarity, DoubleType())("text_a", "text_b") >= least).select("a", "b")
 
 
-def _compare(members: pa.Table) -> pa.Table:
-    """Pairs of different groups whose signatures are close, between two blocks of a band or within one."""
+def _close(members: pa.Table, group: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each member of a block, those of the other block (or the same) whose signature is close and ``group`` another.
+
+    A pair that shares several bands comes up in the first of them only.
+    ``group`` may change between steps.
+    """
     low, high = members["low"][0].as_py(), members["high"][0].as_py()
-    block, row, group = (members[c].to_numpy() for c in ("block", "row", "group"))
+    block, row = members["block"].to_numpy(), members["row"].to_numpy()
     slots = np.frombuffer(b"".join(members["signature"].to_pylist()), "<u2").reshape(-1, SLOTS)
+    in_band = lambda same: same.reshape(-1, BANDS, BAND_SLOTS).all(axis=2)
+    band = in_band(slots == slots[0]).all(axis=0).argmax()
     one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    found: list[tuple[np.ndarray, np.ndarray]] = [(row[:0], row[:0])]
     for i in one:
         apart = other[(group[other] != group[i]) & ((low != high) | (row[other] > row[i]))]
-        close = apart[(slots[apart] == slots[i]).mean(axis=1) >= members["least"][0].as_py()]
-        found.append((np.full(len(close), row[i]), row[close]))
-    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        same = slots[apart] == slots[i]
+        near = same.mean(axis=1) >= least - CLOSE_MARGIN
+        yield i, apart[near][in_band(same[near]).argmax(axis=1) == band]
+
+
+def _close_members(members: pa.Table, least: float) -> pa.Table:
+    """Those members that are close to another one of a different group."""
+    kept = np.zeros(len(members), bool)
+    for i, near in _close(members, members["group"].to_numpy(), least):
+        kept[near] = True
+        kept[i] |= len(near) > 0
+    return members.filter(pa.array(kept)).drop_columns("signature")
+
+
+def _links_between(members: pa.Table, least: float) -> pa.Table:
+    """One link ``a, b`` of similar texts for each two groups that it joins."""
+    row, group = members["row"].to_numpy(), members["group"].to_numpy().copy()
+    text, key, count = _all_shingles(members["text"].combine_chunks())
+    bounds = np.searchsorted(text, np.arange(len(members) + 1))
+    total = np.bincount(text, weights=count, minlength=len(members))
+    found = []
+    for i, near in _close(members, group, least):
+        if not len(near):
+            continue
+        own, own_count = key[bounds[i] : bounds[i + 1]], count[bounds[i] : bounds[i + 1]]
+        length = bounds[near + 1] - bounds[near]
+        theirs = np.arange(length.sum()) + np.repeat(bounds[near] - np.cumsum(length) + length, length)
+        at = np.minimum(np.searchsorted(own, key[theirs]), len(own) - 1)
+        both = np.where(own[at] == key[theirs], np.minimum(own_count[at], count[theirs]), 0)
+        shared = np.bincount(np.repeat(np.arange(len(near)), length), weights=both, minlength=len(near))
+        for j in near[shared / (total[i] + total[near] - shared) >= least]:
+            if group[j] != group[i]:
+                found.append((row[i], row[j]))
+                group[group == group[j]] = group[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def _groups(rows: DataFrame, least: float) -> DataFrame:
     """``id, root`` for the rows ``row, text, signature`` (distinct texts) that are linked to a smaller row."""
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND_SLOTS * i + 1, 2 * BAND_SLOTS)) for i in range(BANDS)]
-    bands = rows.select("row", F.explode(F.array(*keys)).alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(bands.join(shared, "band"), "bands")
+    bands = rows.select("row", F.octet_length("text").alias("bytes"), F.explode(F.array(*keys)).alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).where("n > 1")
+    members = saved(bands.drop("bytes").join(shared, "band"), "bands")
     company = members.groupBy("row").agg(F.sum("n").alias("company"))
     texts = saved(rows.join(company, "row"), "candidates")
     none = texts.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
@@ -190,13 +240,16 @@ def _groups(rows: DataFrame, least: float) -> DataFrame:
             break
 
     # Then the members of different groups against one another; in bands of two the star has done that.
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    # Pairs stay inside the tasks, which first find the members whose texts are needed and then the links.
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("bytes") / BLOCK_TEXT))
     own = apart(members.where("n > 2")).join(texts.select("row", "signature"), "row").withColumn("block", F.pmod(F.xxhash64("row"), blocks))
     cells = own.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "row", "group", "signature", F.lit(least - CLOSE_MARGIN).alias("least")
+        "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "row", "group", "signature"
     )
-    pairs = cells.groupBy("band", "low", "high").applyInArrow(_compare, "a bigint, b bigint").distinct()
-    new = saved(_linked(pairs, texts, least), "links")
+    close = cells.groupBy("band", "low", "high").applyInArrow(lambda members: _close_members(members, least), cells.drop("signature").schema)
+    close = saved(close, "close").join(texts.select("row", "signature", "text"), "row")
+    new = close.groupBy("band", "low", "high").applyInArrow(lambda members: _links_between(members, least), "a bigint, b bigint")
+    new = saved(new.distinct(), "links")
     return groups if new.isEmpty() else components(links.unionAll(new))
 
 

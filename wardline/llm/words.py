@@ -1,7 +1,7 @@
 """Words, lines and windows of many texts at once, as NumPy arrays.
 
-Texts arrive in Arrow batches; their UTF-8 bytes are scanned in blocks of a
-couple of megabytes, so memory depends on the block and the longest text, not on
+Texts arrive in Arrow batches; their UTF-8 bytes are scanned in blocks of
+half a megabyte, so memory depends on the block and the longest text, not on
 the batch. Word classes are given by byte: every non-ASCII byte belongs to a
 letter or symbol beyond ASCII, so byte classes find the same words as
 patterns over characters whose class boundaries are ASCII.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
