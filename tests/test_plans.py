@@ -13,10 +13,12 @@ from wardline.plans import jobs
 from wardline.plans.refresh import latest_run, refresh_warehouse
 from wardline.plans.warehouse import Warehouse
 
+TABLES = [
+    "patients", "healthcare_admissions", "vitals_sign", "dim_hospital", "dim_date", "fact_admissions", "fact_hospital_capacity",
+    "fact_vital_signs",
+]
 BATCH_JOBS = [
-    "silver_patients", "silver_healthcare_admissions", "silver_vitals_sign", "dim_hospital", "dim_date",
-    "fact_admissions", "fact_hospital_capacity", "fact_vital_signs", "quality_report_facts", "admissions_overview",
-    "admissions_by_weekday", "admissions_per_bed_by_hospital", "patient_admission_history", "hospital_latest_utilization",
+    "quality_report_facts", "admissions_overview", "admissions_by_weekday", "admissions_per_bed_by_hospital", "patient_admission_history", "hospital_latest_utilization",
     "patient_risk_profile", "decode_vitals_messages", "duplicate_capacity_reports", "capacity_ids_without_placekey",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -28,9 +30,10 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().explainString(mode)
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", TABLES + BATCH_JOBS)
 def test_plans_stay_in_the_jvm_and_never_pair_rows(spark, name):
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    source = os.path.join(data_root(), "sf0.001")
+    text = plan_text(jobs.warehouse(spark, source).table(name) if name in TABLES else getattr(jobs, name)(spark, source))
     assert not any(n in text for n in PYTHON_NODES)
     assert not any(n in text for n in PAIR_NODES)
 

@@ -7,7 +7,9 @@ one row per check: table_name, column_name, check_name, failures, passed.
 Failure counts: ``not_null`` counts NULLs; ``unique`` the non-NULL count
 minus the distinct non-NULL count; ``min``/``max`` the values below/above
 the bound (NULLs never break a bound); ``has_rows`` is 1 for an empty
-table. ``column_name`` of ``has_rows`` is ``'*'``.
+table. ``column_name`` of ``has_rows`` is ``'*'``. ``value`` takes any SQL
+aggregate in place of a column, such as ``sum(billing_amount) / count(*)``,
+and is 1 if the result differs from the expected one.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHECK_KINDS = ("not_null", "unique", "min", "max", "has_rows")
+CHECK_KINDS = ("not_null", "unique", "min", "max", "has_rows", "value")
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,12 @@ class Check:
     def __post_init__(self) -> None:
         if self.kind not in CHECK_KINDS:
             raise ValueError(f"unknown check kind {self.kind!r}")
-        if self.kind in ("min", "max") and self.bound is None:
+        if self.kind in ("min", "max", "value") and self.bound is None:
             raise ValueError(f"{self.kind} check on {self.column} needs a bound")
 
     def failures(self) -> Column:
+        if self.kind == "value":
+            return F.when(F.expr(self.column).eqNullSafe(F.lit(self.bound)), F.lit(0)).otherwise(F.lit(1))
         c = F.col(self.column) if self.column != "*" else None
         if self.kind == "not_null":
             return F.count_if(c.isNull())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import calendar_columns, clean, clean_lower, clean_upper, md5_key
 from wardline.operators.survivorship import asc_nulls_first, desc_nulls_last_date, first_by
-from wardline.plans.silver import admission_fields, valid_admission, vitals_columns
+from wardline.plans.silver import DEFAULT_DATE, admission_fields, valid_admission, vitals_columns
 
 DEFAULT_FIRST_DAY = dt.date(2020, 1, 1)
 
@@ -46,15 +46,20 @@ _HOSPITAL_PAYLOAD = [
 ]
 
 
-def admission_hospital_names(raw_admissions: DataFrame) -> DataFrame:
-    """Distinct silver hospital names, read from the valid raw admissions.
+def admission_values(raw_admissions: DataFrame) -> DataFrame:
+    """Hospital, payer and dates of the valid raw admissions, as silver states them.
 
-    Every valid admission matches at least its own patient, so the silver
-    names are exactly the names of the valid raw rows; reading them here
-    avoids evaluating the patient join a second time.
+    Every valid admission matches at least its own patient, so these columns
+    hold exactly the distinct values of the silver table. Dimensions that
+    only list them read this frame and need no patient join.
     """
     valid = admission_fields(raw_admissions).where(valid_admission())
-    return valid.select(F.coalesce("_hospital", F.lit("unknown")).alias("hospital_name")).distinct()
+    return valid.select(
+        F.coalesce("_hospital", F.lit("unknown")).alias("hospital_name"),
+        F.coalesce("_payer", F.lit("unknown")).alias("insurance_provider"),
+        F.coalesce("_admitted", F.lit(DEFAULT_DATE)).alias("admission_date"),
+        F.coalesce("_discharged", F.lit(DEFAULT_DATE)).alias("discharge_date"),
+    )
 
 
 def dim_hospital(silver_capacity: DataFrame, silver_placekey: DataFrame, hospital_names: DataFrame) -> DataFrame:
@@ -125,9 +130,9 @@ def insurance_key(provider: Column) -> Column:
     return F.md5(F.coalesce(provider, F.lit("unknown")))
 
 
-def dim_insurance(silver_admissions: DataFrame) -> DataFrame:
-    """Each distinct lower-cased provider with its hash key."""
-    p = silver_admissions.select(clean_lower("insurance_provider").alias("insurance_provider"))
+def dim_insurance(admissions: DataFrame) -> DataFrame:
+    """Each distinct lower-cased provider of silver admissions (or ``admission_values``) with its hash key."""
+    p = admissions.select(clean_lower("insurance_provider").alias("insurance_provider"))
     p = p.where(F.col("insurance_provider").isNotNull()).distinct()
     return p.select(insurance_key(F.col("insurance_provider")).alias("insurance_key"), "insurance_provider")
 
@@ -160,16 +165,17 @@ def date_bounds(dates: list[Column | DataFrame], as_of: dt.date) -> DataFrame:
     )
 
 
-def dim_date(silver_admissions: DataFrame, silver_capacity: DataFrame, silver_vitals: DataFrame, as_of: dt.date) -> DataFrame:
+def dim_date(admissions: DataFrame, silver_capacity: DataFrame, silver_vitals: DataFrame, as_of: dt.date) -> DataFrame:
     """Gap-free calendar from the earliest to the latest silver date.
 
-    Its size follows the date span, not the data volume: bad admission
+    ``admissions`` is the silver table or ``admission_values``. The
+    calendar's size follows the date span, not the data volume: bad admission
     dates default to 1900-01-01, so about 46,000 days.
     """
     bounds = date_bounds(
         [
-            silver_admissions.select("admission_date"),
-            silver_admissions.select("discharge_date"),
+            admissions.select("admission_date"),
+            admissions.select("discharge_date"),
             silver_capacity.select("collection_week"),
             silver_vitals.select("event_date"),
         ],

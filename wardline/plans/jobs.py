@@ -3,9 +3,13 @@
 Each job takes a Spark session and the folder holding the raw tables
 (``raw_healthcare_admissions``, ``raw_hospital_capacity``,
 ``raw_hospital_placekey``, ``raw_vitals_sign`` and ``vitals_messages``,
-one ``<name>.parquet`` each) and returns its result as a lazy DataFrame.
-Jobs that load bronze tables write them below the session's checkpoint
-folder and return what was written.
+one ``<name>.parquet`` each) and returns its result.
+
+The bronze, silver and gold table jobs save their table and its check
+results as a new version and return what was saved. Reports read the newest
+refresh of the warehouse that ``spark.wardline.warehouse`` names, and
+otherwise compute what they need from the raw tables. Without that setting
+tables are saved in a fresh folder below the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ from wardline.plans import admission_reports as adm
 from wardline.plans import capacity_reports as cap
 from wardline.plans import diagnostics
 from wardline.plans import vitals_reports as vit
-from wardline.plans.settings import admissions_window, run_date, vitals_window
+from wardline.plans.refresh import latest_run, save_table
+from wardline.plans.refresh import refresh_warehouse as refresh
+from wardline.plans.settings import admissions_window, run_date, vitals_window, warehouse_root
 from wardline.plans.silver import DEFAULT_DATE
 from wardline.plans.warehouse import Warehouse
 from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
@@ -57,6 +63,8 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     any source file changes size or modification time. Plans over folder
     tables are always rebuilt.
     """
+    for stopped in [k for k, (_, w) in _PLANS.items() if w.spark.sparkContext._jsc is None]:
+        del _PLANS[stopped]
     key = (id(spark), source_dir, run_date(spark))
     sig = _source_signature(spark, source_dir)
     hit = _PLANS.get(key)
@@ -68,6 +76,25 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return w
 
 
+def reported(spark: SparkSession, source_dir: str) -> Warehouse:
+    """What reports read: the newest saved refresh if the session names a warehouse, else plans over ``source_dir``."""
+    root = warehouse_root(spark)
+    if root is None:
+        return warehouse(spark, source_dir)
+    run = latest_run(spark, root)
+    if run is None:
+        raise ValueError(f"no complete refresh in {root}; run refresh_warehouse first")
+    return Warehouse.from_saved(spark, run, run_date(spark))
+
+
+def _target(spark: SparkSession) -> str:
+    return warehouse_root(spark) or workspace(spark, "warehouse")
+
+
+def _saved(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return save_table(_target(spark), name, warehouse(spark, source_dir).table(name))
+
+
 def _lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_scan(spark, table_path(source_dir, "raw_vitals_sign"))
 
@@ -80,9 +107,7 @@ def _seed(spark: SparkSession, source_dir: str, name: str, kind: str) -> DataFra
 
 
 def _load_bronze(spark: SparkSession, source_dir: str, name: str, kind: str) -> DataFrame:
-    target = f"{workspace(spark, 'bronze')}/{name}"
-    _seed(spark, source_dir, name, kind).write.parquet(target)
-    return spark.read.parquet(target)
+    return save_table(_target(spark), name, _seed(spark, source_dir, name, kind))
 
 
 def load_admissions_seed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,58 +171,58 @@ def device_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).patients
+    return _saved(spark, source_dir, "patients")
 
 
 def silver_healthcare_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).healthcare_admissions
+    return _saved(spark, source_dir, "healthcare_admissions")
 
 
 def silver_hospital_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).hospital_capacity
+    return _saved(spark, source_dir, "hospital_capacity")
 
 
 def silver_hospital_placekey(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).hospital_placekey
+    return _saved(spark, source_dir, "hospital_placekey")
 
 
 def silver_vitals_sign(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).vitals_sign
+    return _saved(spark, source_dir, "vitals_sign")
 
 
 # gold
 
 
 def dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_patient
+    return _saved(spark, source_dir, "dim_patient")
 
 
 def dim_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_hospital
+    return _saved(spark, source_dir, "dim_hospital")
 
 
 def dim_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_insurance
+    return _saved(spark, source_dir, "dim_insurance")
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_location
+    return _saved(spark, source_dir, "dim_location")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_date
+    return _saved(spark, source_dir, "dim_date")
 
 
 def fact_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).fact_admissions
+    return _saved(spark, source_dir, "fact_admissions")
 
 
 def fact_hospital_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).fact_hospital_capacity
+    return _saved(spark, source_dir, "fact_hospital_capacity")
 
 
 def fact_vital_signs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).fact_vital_signs
+    return _saved(spark, source_dir, "fact_vital_signs")
 
 
 # quality
@@ -254,100 +279,100 @@ def capacity_ids_without_placekey(spark: SparkSession, source_dir: str) -> DataF
 
 
 def implausible_stays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.implausible_stays(warehouse(spark, source_dir).fact_admissions, DEFAULT_DATE)
+    return adm.implausible_stays(reported(spark, source_dir).fact_admissions, DEFAULT_DATE)
 
 
 # admission reports
 
 
 def admissions_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.admissions_overview(warehouse(spark, source_dir).fact_admissions, *admissions_window(spark))
+    return adm.admissions_overview(reported(spark, source_dir).fact_admissions, *admissions_window(spark))
 
 
 def admissions_overview_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.admissions_overview_approx(warehouse(spark, source_dir).fact_admissions, *admissions_window(spark))
+    return adm.admissions_overview_approx(reported(spark, source_dir).fact_admissions, *admissions_window(spark))
 
 
 def admissions_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.admissions_by_day(warehouse(spark, source_dir).fact_admissions, *admissions_window(spark))
+    return adm.admissions_by_day(reported(spark, source_dir).fact_admissions, *admissions_window(spark))
 
 
 def insurance_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.insurance_mix(warehouse(spark, source_dir).fact_admissions, *admissions_window(spark))
+    return adm.insurance_mix(reported(spark, source_dir).fact_admissions, *admissions_window(spark))
 
 
 def length_of_stay_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.length_of_stay_by_condition(warehouse(spark, source_dir).fact_admissions)
+    return adm.length_of_stay_by_condition(reported(spark, source_dir).fact_admissions)
 
 
 def billing_by_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.billing_by_insurance(warehouse(spark, source_dir).fact_admissions)
+    return adm.billing_by_insurance(reported(spark, source_dir).fact_admissions)
 
 
 def admissions_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse(spark, source_dir)
+    w = reported(spark, source_dir)
     return adm.admissions_by_hospital(w.fact_admissions, w.dim_hospital)
 
 
 def monthly_admissions_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.monthly_admissions_by_type(warehouse(spark, source_dir).fact_admissions)
+    return adm.monthly_admissions_by_type(reported(spark, source_dir).fact_admissions)
 
 
 def insurance_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.insurance_mix_by_month(warehouse(spark, source_dir).fact_admissions)
+    return adm.insurance_mix_by_month(reported(spark, source_dir).fact_admissions)
 
 
 def patient_admission_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse(spark, source_dir)
+    w = reported(spark, source_dir)
     return adm.patient_admission_history(w.patients, w.healthcare_admissions)
 
 
 def doctor_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.doctor_workload(warehouse(spark, source_dir).fact_admissions)
+    return adm.doctor_workload(reported(spark, source_dir).fact_admissions)
 
 
 def medication_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.medication_by_condition(warehouse(spark, source_dir).fact_admissions)
+    return adm.medication_by_condition(reported(spark, source_dir).fact_admissions)
 
 
 def test_results_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.test_results_by_condition(warehouse(spark, source_dir).fact_admissions)
+    return adm.test_results_by_condition(reported(spark, source_dir).fact_admissions)
 
 
 def admissions_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse(spark, source_dir)
+    w = reported(spark, source_dir)
     return adm.admissions_by_weekday(w.fact_admissions, w.dim_date)
 
 
 def billing_percentiles_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.billing_percentiles_by_condition(warehouse(spark, source_dir).fact_admissions)
+    return adm.billing_percentiles_by_condition(reported(spark, source_dir).fact_admissions)
 
 
 def approx_distinct_patients_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.approx_distinct_patients_by_month(warehouse(spark, source_dir).fact_admissions)
+    return adm.approx_distinct_patients_by_month(reported(spark, source_dir).fact_admissions)
 
 
 # capacity reports
 
 
 def weekly_bed_utilization_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cap.weekly_bed_utilization_by_state(warehouse(spark, source_dir).fact_hospital_capacity)
+    return cap.weekly_bed_utilization_by_state(reported(spark, source_dir).fact_hospital_capacity)
 
 
 def hospital_latest_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cap.hospital_latest_utilization(warehouse(spark, source_dir).fact_hospital_capacity)
+    return cap.hospital_latest_utilization(reported(spark, source_dir).fact_hospital_capacity)
 
 
 def icu_over_capacity_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cap.icu_over_capacity_weeks(warehouse(spark, source_dir).fact_hospital_capacity)
+    return cap.icu_over_capacity_weeks(reported(spark, source_dir).fact_hospital_capacity)
 
 
 def respiratory_load_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cap.respiratory_load_by_week(warehouse(spark, source_dir).fact_hospital_capacity)
+    return cap.respiratory_load_by_week(reported(spark, source_dir).fact_hospital_capacity)
 
 
 def admissions_per_bed_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse(spark, source_dir)
+    w = reported(spark, source_dir)
     return cap.admissions_per_bed_by_hospital(w.fact_admissions, w.fact_hospital_capacity)
 
 
@@ -355,30 +380,28 @@ def admissions_per_bed_by_hospital(spark: SparkSession, source_dir: str) -> Data
 
 
 def alert_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vit.alert_distribution(warehouse(spark, source_dir).fact_vital_signs, *vitals_window(spark))
+    return vit.alert_distribution(reported(spark, source_dir).fact_vital_signs, *vitals_window(spark))
 
 
 def daily_vitals_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vit.daily_vitals_risk_summary(warehouse(spark, source_dir).fact_vital_signs)
+    return vit.daily_vitals_risk_summary(reported(spark, source_dir).fact_vital_signs)
 
 
 def patient_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vit.patient_risk_profile(warehouse(spark, source_dir).fact_vital_signs)
+    return vit.patient_risk_profile(reported(spark, source_dir).fact_vital_signs)
 
 
 def vitals_percentiles_by_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vit.vitals_percentiles_by_activity(warehouse(spark, source_dir).vitals_sign)
+    return vit.vitals_percentiles_by_activity(reported(spark, source_dir).vitals_sign)
 
 
 # full refresh
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build, save and check every layer in a fresh warehouse folder; row counts per table."""
-    from wardline.plans.refresh import refresh_warehouse as refresh
-
-    return refresh(spark, source_dir, workspace(spark, "warehouse"), run_date(spark))
+    """Build, save and check every layer of the warehouse; row counts per table."""
+    return refresh(spark, source_dir, _target(spark), run_date(spark))
 
 
 def covid_bed_share_by_state_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cap.covid_bed_share_by_state_week(warehouse(spark, source_dir).fact_hospital_capacity)
+    return cap.covid_bed_share_by_state_week(reported(spark, source_dir).fact_hospital_capacity)

@@ -14,15 +14,17 @@ check passed.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import month_start
+from wardline.operators.quality import run_checks
+from wardline.plans.checks import DIMENSION_CHECKS, FACT_CHECKS, SILVER_CHECKS
 from wardline.plans.warehouse import GOLD_TABLES, RAW_TABLES, SILVER_TABLES, Warehouse, all_checks_passed
 from wardline.sources import clustered_write, ingest_lake, load_seed, partitioned_write, seed_path, table_path
+from wardline.sources.tables import complete_versions, new_version
 
 # How each saved table is laid out: (partition column or None, sort keys).
 # The last sort key is the row key, so range partitioning can split a hot
@@ -82,7 +84,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     ``<root>/runs/<run id>``: earlier runs are never overwritten, and
     ``latest_run`` finds the newest complete one.
     """
-    run = f"{root}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    run = f"{root}/runs/{new_version()}"
     tables: dict[str, DataFrame] = {}
     for name, kind in RAW_TABLES.items():
         # Silver reads the extract itself: its row keys come from positions in
@@ -133,12 +135,37 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     return out.select("layer", "table_name", "rows", F.coalesce("failed_checks", F.lit(0)).alias("failed_checks"))
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest run folder under ``root`` whose checks were written, or None."""
-    jvm = spark.sparkContext._jvm
-    runs = jvm.org.apache.hadoop.fs.Path(f"{root}/runs")
-    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(runs):
-        return None
-    done = [st.getPath().toString() for st in fs.listStatus(runs) if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "quality/status/_SUCCESS"))]
-    return max(done) if done else None
+def latest_run(spark: SparkSession, root: str, passed: bool = False) -> str | None:
+    """The newest run folder under ``root`` whose checks were written, or None.
+
+    With ``passed`` runs with a failed check are skipped.
+    """
+    for run in complete_versions(spark, f"{root}/runs", "quality/status"):
+        if not passed or spark.read.parquet(f"{run}/quality/status").first().passed:
+            return run
+    return None
+
+
+def save_table(root: str, name: str, df: DataFrame) -> DataFrame:
+    """Save one table under ``root`` in its layout, run its checks, and return it as saved.
+
+    Each save takes a new version folder ``<root>/tables/<name>/<version>``
+    with the ``rows`` and, for tables with declared checks, the results in
+    ``checks``. Readers of ``latest_table`` switch to it once it is complete.
+    """
+    spark = df.sparkSession
+    version = f"{root}/tables/{name}/{new_version()}"
+    if name in LAYOUT:
+        save(df, f"{version}/rows", name)
+    else:
+        df.write.parquet(f"{version}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{version}/rows").select(*df.columns)
+    checks = (SILVER_CHECKS | DIMENSION_CHECKS | FACT_CHECKS).get(name)
+    if checks:
+        run_checks(name, rows, checks).write.parquet(f"{version}/checks")
+    return rows
+
+
+def latest_table(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest complete version that ``save_table`` wrote, or None."""
+    return next(iter(complete_versions(spark, f"{root}/tables/{name}", "rows")), None)

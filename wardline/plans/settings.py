@@ -22,6 +22,11 @@ def _date(spark: SparkSession, key: str, default: dt.date) -> dt.date:
     return dt.date.fromisoformat(v) if v else default
 
 
+def warehouse_root(spark: SparkSession) -> str | None:
+    """The folder that tables are saved to and reports read from, if the session names one."""
+    return spark.conf.get("spark.wardline.warehouse", None)
+
+
 def run_date(spark: SparkSession) -> dt.date:
     return _date(spark, "runDate", RUN_DATE)
 

@@ -41,8 +41,9 @@ class Warehouse:
         raw_placekey: DataFrame | None,
         raw_vitals: DataFrame | None,
         as_of: dt.date,
-        saved: dict[str, DataFrame] | None = None,
+        saved: dict[str, DataFrame | str] | None = None,
     ) -> None:
+        """``saved`` names tables that exist already, as frames or as paths read on first use."""
         self.spark = spark
         self.raw_admissions = raw_admissions
         self.raw_capacity = raw_capacity
@@ -73,11 +74,14 @@ class Warehouse:
             if layer not in layers:
                 continue
             for n in names:
-                saved[n] = spark.read.parquet(f"{run}/{layer}/{n}")
+                saved[n] = f"{run}/{layer}/{n}"
         return cls(spark, None, None, None, None, as_of, saved)
 
     def _get(self, name: str, build) -> DataFrame:
-        return self._saved[name] if name in self._saved else build()
+        saved = self._saved.get(name)
+        if saved is None:
+            return build()
+        return self.spark.read.parquet(saved) if isinstance(saved, str) else saved
 
     # silver
     @cached_property
@@ -108,17 +112,21 @@ class Warehouse:
     @cached_property
     def dim_hospital(self) -> DataFrame:
         def build() -> DataFrame:
-            if "healthcare_admissions" in self._saved:
-                names = self.healthcare_admissions.select("hospital_name").distinct()
-            else:
-                names = gold.admission_hospital_names(self.raw_admissions)
+            names = self._admission_values.select("hospital_name").distinct()
             return gold.dim_hospital(self.hospital_capacity, self.hospital_placekey, names)
 
         return self._get("dim_hospital", build)
 
+    @cached_property
+    def _admission_values(self) -> DataFrame:
+        """Hospitals, payers and dates of silver admissions: the saved table, else without the patient join."""
+        if "healthcare_admissions" in self._saved:
+            return self.healthcare_admissions
+        return gold.admission_values(self.raw_admissions)
+
     @cached_property
     def dim_insurance(self) -> DataFrame:
-        return self._get("dim_insurance", lambda: gold.dim_insurance(self.healthcare_admissions))
+        return self._get("dim_insurance", lambda: gold.dim_insurance(self._admission_values))
 
     @cached_property
     def dim_location(self) -> DataFrame:
@@ -128,7 +136,7 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return self._get(
             "dim_date",
-            lambda: gold.dim_date(self.healthcare_admissions, self.hospital_capacity, self.vitals_sign, self.as_of),
+            lambda: gold.dim_date(self._admission_values, self.hospital_capacity, self.vitals_sign, self.as_of),
         )
 
     @cached_property

@@ -44,13 +44,13 @@ def normalise_header(name: str) -> str:
 _CSV_NULL_MARKER = "\u0000"
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, quoted_line_breaks: bool) -> DataFrame:
     if path.lower().endswith((".csv", ".csv.gz", ".txt")):
         return (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", quoted_line_breaks)
             .option("nullValue", _CSV_NULL_MARKER)
             .option("emptyValue", "")
             .csv(path)
@@ -58,10 +58,18 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_seed(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read one extract (``admissions``, ``capacity`` or ``placekey``) as text."""
+def load_seed(spark: SparkSession, path: str, kind: str, quoted_line_breaks: bool | None = None) -> DataFrame:
+    """Read one extract (``admissions``, ``capacity`` or ``placekey``) as text.
+
+    A quoted CSV field may hold line breaks, which is why one task reads a
+    whole CSV file. Where no field does, say so with
+    ``quoted_line_breaks=False`` or with the session setting
+    ``spark.wardline.csvQuotedLineBreaks``, and large files are split.
+    """
+    if quoted_line_breaks is None:
+        quoted_line_breaks = spark.conf.get("spark.wardline.csvQuotedLineBreaks", "true").lower() != "false"
     expected = {"admissions": ADMISSIONS_COLUMNS, "capacity": CAPACITY_COLUMNS, "placekey": PLACEKEY_COLUMNS}[kind]
-    df = _read_text(spark, path)
+    df = _read_text(spark, path, quoted_line_breaks)
     aliases = _ALIASES.get(kind, {})
     renamed = []
     for c in df.columns:

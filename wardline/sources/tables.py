@@ -10,6 +10,7 @@ fresh sub-folder, so nothing is ever cleared or overwritten by accident.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -46,6 +47,19 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return opt.get() if opt.isDefined() else None
 
 
+def new_version() -> str:
+    """A folder name that no other run takes; names sort by time."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_versions(spark: SparkSession, parent: str, part: str) -> list[str]:
+    """Subfolders of ``parent`` in which ``part`` was written completely, newest first."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/{part}/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().toString() for status in fs.globStatus(marks) or []]
+    return sorted((f.removesuffix(f"/{part}/_SUCCESS") for f in found), reverse=True)
+
+
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder.
 
