@@ -8,12 +8,13 @@ anchor. There, in the order of document ids, each stretch of text streams
 through a suffix automaton of the earlier ones, and is removed where the
 matching length reaches the window. All documents serve as reference, which
 has no size bound; so the automata are not broadcast, but built where the
-stretches of their anchors meet.
+stretches of their anchors meet. Where too many meet for one automaton, the
+earliest document of each window is found by the window's hash instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from wardline.llm.automaton import SuffixAutomaton
 from wardline.llm.components import saved
+from wardline.llm.spans import merged_spans
 from wardline.llm.words import NOT_SPACE, Block, find_words, per_text, span_hashes, text_blocks, windows, word_bounds
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 12
-#: Most distinct stretches in one automaton; those of a more frequent anchor are dealt out by the hashes of their windows.
+#: Most distinct stretches in one automaton; those of a more frequent anchor are compared by the hashes of their windows.
 AUTOMATON_STRETCHES = 4000
 
 _SPANS = "array<struct<first: int, last: int>>"
@@ -58,27 +60,34 @@ def _stretch_lists(block: Block, window: int) -> dict[str, pa.Array]:
     return {"stretches": pa.ListArray.from_arrays(pa.array(bounds), rows)}
 
 
-def _with_words(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The word hashes of listed stretches; those of a frequent anchor go to each of its parts that one of their windows belongs to."""
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, dict, np.ndarray]]]:
+    """For each block of texts: the documents, their listed stretches and the hashes of the words in these."""
     for batch in batches:
         done = 0
         for block in text_blocks(batch.column(1)):
             words = find_words(block, NOT_SPACE)
-            bounds = word_bounds(words, block.n)
-            out = []
-            for i, (doc_id, listed) in enumerate(zip(*[batch.column(c).slice(done, block.n).to_pylist() for c in (0, 2)], strict=True)):
-                for s in listed:
-                    a = bounds[i] + s["first"]
-                    own = words.hash[a : a + s["size"]]
-                    parts = [0]
-                    if s["parts"] > 1:
-                        at = np.arange(len(own) - window + 1)
-                        parts = np.unique(span_hashes(own, at, at + window) % np.uint64(s["parts"])).tolist()
-                    out += [(s["anchor"], part, doc_id, s["content"], own.tobytes()) for part in parts]
+            begin = word_bounds(words, block.n)
+            rows = zip(begin[:-1], *[batch.column(c).slice(done, block.n).to_pylist() for c in (0, 2)], strict=True)
+            yield [(doc_id, s, words.hash[a + s["first"] : a + s["first"] + s["size"]]) for a, doc_id, listed in rows for s in listed]
             done += block.n
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            columns = list(zip(*out, strict=True)) or [()] * 5
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "part", "doc_id", "content", "words"])
+
+
+def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Listed stretches with the hashes of their words."""
+    for found in _wanted(batches):
+        columns = list(zip(*[(s["anchor"], doc_id, s["content"], own.tobytes()) for doc_id, s, own in found], strict=True)) or [()] * 4
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "doc_id", "content", "words"])
+
+
+def _with_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows of listed stretches: where they start in the stretch, and the hash of their words."""
+    for found in filter(None, _wanted(batches)):
+        at = [np.arange(len(own) - window + 1) for *_, own in found]
+        hashes = np.concatenate([span_hashes(own, a, a + window) for (*_, own), a in zip(found, at, strict=True)])
+        of = np.array([(s["anchor"], doc_id, s["content"]) for doc_id, s, _ in found], np.int64).repeat([len(a) for a in at], axis=0)
+        columns = [*of.T, np.concatenate(at).astype(np.int32), hashes.view(np.int64)]
+        yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], ["anchor", "doc_id", "content", "at", "hash"])
 
 
 def earlier_spans(automaton: SuffixAutomaton, words: list[int], window: int) -> list[tuple[int, int]]:
@@ -94,12 +103,12 @@ def earlier_spans(automaton: SuffixAutomaton, words: list[int], window: int) ->
 
 
 def _match_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """For stretches in order of anchor, part and document: the spans that earlier documents have."""
+    """For stretches in order of anchor and document: the spans that earlier documents have."""
     rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
     names = ["anchor", "content", "spans"]
-    for (anchor, _), group in groupby(rows, key=lambda r: r[:2]):
+    for anchor, group in groupby(rows, key=lambda r: r[0]):
         automaton, found = SuffixAutomaton(), []
-        for _, own in groupby(group, key=lambda r: r[2]):
+        for _, own in groupby(group, key=lambda r: r[1]):
             sequences = [(content, np.frombuffer(words, np.uint64).tolist()) for *_, content, words in own]
             for content, words in sequences:
                 if spans := earlier_spans(automaton, words, window):
@@ -111,6 +120,15 @@ def _match_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
 
+def _match_windows(windows: DataFrame, window: int) -> DataFrame:
+    """The same for stretches given by their windows. A window that many documents have is one row once its earliest document is known."""
+    earliest = windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    repeated = windows.join(earliest.select("anchor", "hash", "low"), ["anchor", "hash"]).where("doc_id > low")
+    span = F.struct(F.col("at").alias("start"), (F.col("at") + window).alias("end"))
+    spans = F.transform(merged_spans(F.col("all")), lambda s: F.struct(s["start"].alias("first"), s["end"].alias("last")))
+    return repeated.groupBy("anchor", "content").agg(F.collect_list(span).alias("all")).select("anchor", "content", spans.alias("spans"))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Number of words, number of those within spans, and the others joined by single spaces."""
     out = []
@@ -142,14 +160,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     # equal stretches count once, for the earliest document that has them
     place = F.struct("doc_id", "copy", "first", "size")
     distinct = saved(shared.groupBy("anchor", "content").agg(F.min(place).alias("place")), "stretches")
-    parts = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    parts = parts.select("anchor", F.ceil(F.col("n") / AUTOMATON_STRETCHES).cast("int").alias("parts"))
-    wanted = F.struct("anchor", "content", "parts", "place.first", "place.size")
-    wanted = distinct.join(parts, "anchor").groupBy("place.doc_id", "place.copy").agg(F.collect_list(wanted).alias("wanted"))
-    words = texts.join(wanted, ["doc_id", "copy"]).select("doc_id", "text", "wanted")
-    words = words.mapInArrow(lambda b: _with_words(b, window), "anchor bigint, part int, doc_id bigint, content bigint, words binary")
-    ordered = words.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id")
+    met = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = saved(distinct.join(met, "anchor"), "stretches")
+
+    def read(wanted: DataFrame, reader: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+        own = wanted.groupBy("place.doc_id", "place.copy").agg(F.collect_list(F.struct("anchor", "content", "place.first", "place.size")).alias("wanted"))
+        return texts.join(own, ["doc_id", "copy"]).select("doc_id", "text", "wanted").mapInArrow(reader, columns)
+
+    words = read(wanted.where(F.col("n") <= AUTOMATON_STRETCHES), _with_words, "anchor bigint, doc_id bigint, content bigint, words binary")
+    ordered = words.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     matched = saved(ordered.mapInArrow(lambda b: _match_stretches(b, window), f"anchor bigint, content bigint, spans {_SPANS}"), "spans")
+    frequent = wanted.where(F.col("n") > AUTOMATON_STRETCHES)
+    if not frequent.isEmpty():
+        columns = "anchor bigint, doc_id bigint, content bigint, at int, hash bigint"
+        matched = matched.unionAll(_match_windows(saved(read(frequent, lambda b: _with_windows(b, window), columns), "windows"), window))
 
     # later documents lose the whole stretch, the earliest one what still earlier documents have of it
     owned = shared.join(distinct.select("anchor", "content", F.col("place.doc_id").alias("owner")), ["anchor", "content"])
