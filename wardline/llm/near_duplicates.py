@@ -29,8 +29,6 @@ BANDS, BAND_SLOTS = 30, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Pairs whose signatures agree less than this far below the threshold aren't compared (five standard deviations).
 MARGIN = 0.165
-#: The same for texts that neither star has linked, where the members of a band meet one another (two standard deviations).
-CLOSE_MARGIN = 0.065
 #: Most members of a band, and about the most bytes of their texts, in one block; larger bands are compared block by block.
 BLOCK_MEMBERS, BLOCK_TEXT = 1000, 8_000_000
 
@@ -167,7 +165,7 @@ def _close(members: pa.Table, group: np.ndarray, least: float) -> Iterator[tuple
     for i in one:
         apart = other[(group[other] != group[i]) & ((low != high) | (row[other] > row[i]))]
         same = slots[apart] == slots[i]
-        near = same.mean(axis=1) >= least - CLOSE_MARGIN
+        near = same.mean(axis=1) >= least - MARGIN
         yield i, apart[near][in_band(same[near]).argmax(axis=1) == band]
 
 
