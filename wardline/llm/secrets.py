@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -30,13 +31,25 @@ SHAPES = {
 }
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Strings that may be random: long enough, and with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=-]*\d)(?=[\d+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=.@:-])")
-#: Digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, and names made of plain words and numbers.
+#: Long strings with all that may belong to a host name, an e-mail address or a path.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=.@-]{16,}")
+#: Strings that slashes cut into names: those that begin with a host name or end with a file name.
+PATH = re.compile(r"(?://)?(?:[a-z0-9-]+\.)+[a-z]{2,}/.*|[^@]*/[^/@]*\.[a-z][a-z0-9]{1,3}")
+#: What stands before the password in an address such as ``scheme://name:password@host``, which is no e-mail address.
+LOGIN = re.compile(r"//[^\s/@:]*:\Z")
+NAME = re.compile(r"[^/]{16,}")
+#: Parts of strings that may be random: long enough, and with a digit and a letter. Dots join them, as in web tokens.
+PART = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(rf"{PART.pattern}(?:\.{PART.pattern})*")
+MIXED = re.compile(r"(?=[A-Za-z+/_=-]*\d)(?=[\d+/_=-]*[A-Za-z])")
+#: Digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, names made of plain words and numbers, host names, e-mail addresses and file names.
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Za-z]?[a-z]+|[A-Z]+|\d+)(?:[-_/+=](?:[A-Za-z]?[a-z]+|[A-Z]+|\d+))*)"
+    r"|(?:[A-Za-z][a-z]*|[A-Z]{2,}|\d+)(?:[-_/+=.](?:[A-Za-z][a-z]*|[A-Z]{2,}|\d+))*"
+    r"|(?://)?(?:[a-z0-9-]+\.)+[a-z]{2,}"
+    r"|[A-Za-z0-9+_=.-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+    r"|[A-Za-z0-9+_=.-]+\.[a-z][a-z0-9]{1,3})"
 )
 #: A string with fewer characters per token than this is taken to be random.
 MIN_CHARS_PER_TOKEN = 2.0
@@ -56,6 +69,16 @@ def _vocabulary(ranks: str):
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    """Strings that may be random, outside of known names."""
+    for m in STRING.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip("."))
+        for name in NAME.finditer(text, start, end) if PATH.fullmatch(text, start, end) else [m]:
+            login = "@" in name[0] and LOGIN.search(text, max(0, start - 100), start)
+            if login or not KNOWN.fullmatch(text, name.start(), min(name.end(), end)):
+                yield from CANDIDATE.finditer(text, *name.span())
+
+
 def text_secrets(text: str, ranks: str, min_chars_per_token: float = MIN_CHARS_PER_TOKEN) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the secrets in a text, by start, then in the order of ``SHAPES``."""
     lower = text.lower()
@@ -65,12 +88,11 @@ def text_secrets(text: str, ranks: str, min_chars_per_token: float = MIN_CHARS_P
             continue
         found += [(*m.span(), order, kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     shaped = list(found)
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if KNOWN.fullmatch(m[0]) or any(a < end and start < b for a, b, *_ in shaped):
-            continue
-        if end - start < min_chars_per_token * len(_vocabulary(ranks).encode_ordinary(m[0])):
-            found.append((start, end, len(SHAPES), "random"))
+    few = lambda part: len(part) < min_chars_per_token * len(_vocabulary(ranks).encode_ordinary(part))
+    for m in _candidates(text):
+        parts = [p for p in PART.finditer(text, *m.span()) if not any(a < p.end() and p.start() < b for a, b, *_ in shaped)]
+        if any(MIXED.match(p[0]) and not KNOWN.fullmatch(p[0]) and few(p[0]) for p in parts):
+            found.append((parts[0].start(), parts[-1].end(), len(SHAPES), "random"))
     return [(a, b, kind) for a, b, _, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
