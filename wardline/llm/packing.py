@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.components import saved
-from wardline.llm.tokens import END, encoder
+from wardline.llm.tokens import closed, encoder
 from wardline.llm.words import text_blocks
 from wardline.sources.tables import workspace
 
@@ -137,25 +137,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, longest: int = SEQUENCE_TOKENS
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = encoder(tokenizer).encode
         for batch in batches:
             done = 0
             for block in text_blocks(batch.column(1)):
-                part = batch.slice(done, block.n)
-                done += block.n
-                rows, piece, start, length, crc = [], [], [], [], []
-                for row, ids in enumerate(encode_texts(part.column(1).fill_null("").to_pylist())):
-                    ids += END
-                    for i, at in enumerate(range(0, len(ids), 4 * longest)):
-                        own = ids[at : at + 4 * longest]
-                        rows.append(row)
-                        piece.append(i)
-                        start.append(at // 4)
-                        length.append(len(own) // 4)
-                        crc.append(zlib.crc32(own))
-                columns = [part.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32())]
+                ids, bounds = closed(*encoder(tokenizer).encode(block))
+                total = np.diff(bounds)
+                pieces = -(-total // longest)
+                row = np.repeat(np.arange(block.n), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * longest
+                length = np.minimum(total[row] - start, longest)
+                data, at = memoryview(ids.astype("<u4", copy=False)).cast("B"), 4 * (bounds[row] + start)
+                crc = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
+                columns = [batch.column(0).take(pa.array(done + row)), pa.array(piece.astype(np.int32))]
                 columns += [pa.array(x, pa.int64()) for x in (start, length, crc)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+                done += block.n
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, language, near_duplicates, packing, quality, repeated_passages, secrets, token_files, toxicity, warc
+from wardline.llm import bpe, decontamination, language, near_duplicates, packing, phrases, quality, repeated_passages, secrets, token_files, toxicity, warc, whitening
 from wardline.llm.labelled import bucket_of_id
 from wardline.sources.tables import read_table, workspace
 
@@ -95,3 +95,24 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     cut = repeated_passages.remove_repeated_passages(docs)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def round_trip_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the text decoded from them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    found = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their 16 strongest components, each of variance 1."""
+    return whitening.whiten_vectors(read_table(spark, root, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language that stand 100 times or more."""
+    return phrases.collocations(read_table(spark, root, "documents"))

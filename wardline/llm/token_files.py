@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wardline.llm.tokens import END, encoder
+from wardline.llm.tokens import closed, encoder
 from wardline.llm.words import text_blocks
 
 ORC_OPTIONS = {
@@ -39,21 +39,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = encoder(tokenizer).encode
         before = 0
         for batch in batches:
             done = 0
             for block in text_blocks(batch.column(1)):
                 part = batch.slice(done, block.n)
                 done += block.n
-                ids = [x + END for x in encode_texts(part.column(1).fill_null("").to_pylist())]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(sizes)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), values)
-                starts = pa.array(before + ends - sizes)
-                yield pa.record_batch([part.column(0), starts, pa.array(sizes), lists], ["doc_id", "before", "n_tokens", "ids"])
-                before += int(ends[-1]) if len(ends) else 0
+                ids, bounds = closed(*encoder(tokenizer).encode(block))
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
+                columns = [part.column(0), pa.array(before + bounds[:-1]), pa.array(np.diff(bounds)), lists]
+                yield pa.record_batch(columns, ["doc_id", "before", "n_tokens", "ids"])
+                before += len(ids)
 
     sorted_docs = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     encoded = sorted_docs.mapInArrow(encode, "doc_id bigint, before bigint, n_tokens bigint, ids array<int>")
