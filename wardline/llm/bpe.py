@@ -26,6 +26,7 @@ from wardline.llm.words import Block, text_blocks
 
 #: Longer words are merged with a heap, since each scan of an array takes time in proportion to its length.
 SHORT_WORD = 128
+DECODED_AT_ONCE = 200_000
 _NONE = np.int32(2**31 - 1)
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 
@@ -261,9 +262,13 @@ def decode_ids(tokens: DataFrame, tokenizer: str, ids: str = "ids", text: str =
     """
 
     def decode(lists: pa.Array) -> pa.Array:
-        bounds = lists.offsets.to_numpy()
-        own = lists.values[bounds[0] : bounds[-1]].fill_null(-1).to_numpy(zero_copy_only=False)
-        return pa.array(byte_pairs(tokenizer).decode(own.astype(np.int64), bounds - bounds[0]), pa.string())
+        bounds, values, parts, first = lists.offsets.to_numpy(), lists.values, [pa.array([], pa.string())], 0
+        while first < len(lists):  # some lists at once, so that memory depends on the longest only
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + DECODED_AT_ONCE, "right")) - 1)
+            own = values[bounds[first] : bounds[last]].fill_null(-1).to_numpy(zero_copy_only=False)
+            parts.append(pa.array(byte_pairs(tokenizer).decode(own, bounds[first : last + 1] - bounds[first]), pa.string()))
+            first = last
+        return pa.concat_arrays(parts)
 
     # an expression of Spark between two Python functions keeps it from running the first once for each use
     own = F.coalesce(F.col(ids), F.array().cast("array<int>"))

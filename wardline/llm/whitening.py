@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -87,7 +88,8 @@ def _blocks(rows: DataFrame, mean: np.ndarray, n_rows: int) -> BlockMatrix:
     centre = F.array(*[F.lit(float(m)) for m in mean])
     vector = array_to_vector(F.zip_with("x", centre, lambda a, m: a - m))
     indexed = MLUtils.convertVectorColumnsFromML(rows.select("index", vector.alias("vector")), "vector")
-    return IndexedRowMatrix(indexed, n_rows, len(mean)).toBlockMatrix(max(1, BLOCK_NUMBERS // len(mean)), len(mean))
+    blocks = IndexedRowMatrix(indexed, n_rows, len(mean)).toBlockMatrix(max(1, BLOCK_NUMBERS // len(mean)), len(mean))
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)  # a product reads its factors several times
 
 
 def _scatter(centred: BlockMatrix) -> np.ndarray:
