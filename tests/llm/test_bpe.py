@@ -69,6 +69,8 @@ def test_encoding_and_decoding_of_odd_rows(spark, documents, byte_tokenizer):
     assert sorted(((r.doc_id, r.text) for r in rows), key=repr) == sorted(odd_texts(), key=repr)
     for r in rows:
         assert r.ids == tokenizer.encode(r.text or "", add_special_tokens=False).ids and r.decoded == (r.text or "")
+    once = bpe.round_trips(docs, byte_tokenizer).select("doc_id", "text", "ids", "decoded")
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, rows))
     empty = bpe.encode_texts(spark.createDataFrame([], SCHEMA), byte_tokenizer)
     assert bpe.decode_ids(empty, byte_tokenizer).count() == 0
 

@@ -19,10 +19,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
 from wardline.llm.tokens import Memory, gathered, ids_by_text
-from wardline.llm.words import Block, text_blocks
+from wardline.llm.words import Block, per_text
 
 #: Longer words are merged with a heap, since each scan of an array takes time in proportion to its length.
 SHORT_WORD = 128
@@ -244,14 +244,28 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     replaced; rows and all other columns stay as they are.
     """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in text_blocks(texts):
-            found, bounds = byte_pairs(tokenizer).encode(block)
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.astype(np.int32))))
-        return pa.concat_arrays(parts)
+    def encode(block: Block) -> dict[str, object]:
+        return {"ids": _lists(*byte_pairs(tokenizer).encode(block))}
+
+    return docs.withColumn(ids, per_text(encode, "ids: array<int>")(text)["ids"])
+
+
+def _lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+def round_trips(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Add the ``ids`` of every text and the text ``decoded`` from them, in one pass of a Python worker.
+
+    Gives what ``encode_texts`` and then ``decode_ids`` give.
+    """
+
+    def both(block: Block) -> dict[str, object]:
+        ids, bounds = byte_pairs(tokenizer).encode(block)
+        return {"ids": _lists(ids, bounds), "decoded": pa.array(byte_pairs(tokenizer).decode(ids, bounds), pa.string())}
 
-    return docs.withColumn(ids, F.arrow_udf(encode, ArrayType(IntegerType()))(text))
+    found = docs.withColumn("decoded", per_text(both, "ids: array<int>, decoded: string")(text))
+    return found.withColumns({"ids": F.col("decoded.ids"), "decoded": F.col("decoded.decoded")})
 
 
 def decode_ids(tokens: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -100,8 +100,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def round_trip_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text decoded from them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    found = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    found = bpe.round_trips(docs, tokenizer_file("byte_bpe_50k.json"))
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
