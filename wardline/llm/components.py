@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.sources.tables import workspace
 
 
+#: Folders that this process has written for frames still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared working folder and read back, which ends its lineage."""
     path = workspace(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[rows] = path
+    return rows
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the folder that ``saved`` wrote for ``rows``, once nothing reads them any more."""
+    path = _folders.pop(rows)
+    context = rows.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A word seen in the training texts counts with its log frequency in each
 language. An unseen word falls back to its longest n-grams that are known,
-from five bytes of UTF-8 down to one.
+from five characters down to one.
 """
 
 from __future__ import annotations
@@ -12,18 +12,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.words import ALPHANUMERIC, Block, byte_class, find_words, per_text, text_blocks
+from wardline.llm.components import saved
+from wardline.llm.words import ALPHANUMERIC, Block, byte_class, byte_hashes, find_words, per_text, text_blocks
 
-#: Most training texts, and most entries of the model on each level (over all languages).
-TRAINING_ROWS, LEVEL_ENTRIES = 20_000, 400_000
+#: Most training texts. They bound the model too: it keeps all their words and n-grams.
+TRAINING_ROWS = 8_000
 LONGEST = 5
 UNKNOWN = "und"
 _LETTERS = ALPHANUMERIC & ~byte_class("0123456789", beyond_ascii=False)
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
 
 
 class Level(NamedTuple):
@@ -34,7 +33,7 @@ class Level(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """Level 0 holds words, level n the n-grams of n bytes."""
+    """Level 0 holds words, level n the n-grams of n characters."""
 
     languages: list[str]
     levels: list[Level]
@@ -46,22 +45,19 @@ class _Grams(NamedTuple):
 
 
 def _ngrams(block: Block, start: np.ndarray, end: np.ndarray, n: int) -> _Grams:
-    """The n-grams within each word, each as its bytes in one number."""
-    count = np.maximum(end - start - n + 1, 0)
+    """The runs of ``n`` characters within each word, by their hash; ASCII case makes no difference."""
+    first = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))  # where characters start
+    before = np.searchsorted(first, start)
+    count = np.maximum(np.searchsorted(first, end) - before - n + 1, 0)
     word = np.repeat(np.arange(len(start)), count)
-    at = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count) + start[word]
-    key = np.zeros(len(word), np.uint64)
-    for i in range(n):
-        key = key << np.uint64(8) | _LOWER[block.data[at + i]]
-    return _Grams(word, key)
+    at = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count) + before[word]
+    return _Grams(word, byte_hashes(block, first[at], first[at + n], fold=True))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and n-gram stands in the texts of each language."""
+def _counted(batches: Iterator[pa.RecordBatch], languages: int) -> Iterator[pa.RecordBatch]:
+    """How often each word and n-gram stands in the texts of each language, given by number."""
     for batch in batches:
-        names = batch.column(1).to_pylist()
-        languages = sorted(set(names))
-        of_text = np.array([languages.index(x) for x in names])
+        of_text = batch.column(1).to_numpy()
         done = 0
         for block in text_blocks(batch.column(0)):
             words = find_words(block, _LETTERS, fold=True)
@@ -69,36 +65,37 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += block.n
             for level in range(LONGEST + 1):
                 grams = _ngrams(block, words.start, words.end, level) if level else _Grams(np.arange(len(words.hash)), words.hash)
-                for i, name in enumerate(languages):
+                for i in range(languages):
                     keys, n = np.unique(grams.key[language[grams.word] == i], return_counts=True)
-                    columns = [pa.array([name] * len(keys), pa.string()), pa.array(np.full(len(keys), level, np.int32))]
-                    columns += [pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))]
-                    yield pa.record_batch(columns, ["lang", "level", "key", "n"])
+                    numbers = [pa.array(np.full(len(keys), x, np.int32)) for x in (i, level)]
+                    yield pa.record_batch([*numbers, pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["language", "level", "key", "n"])
+
+
+def _level(counts: DataFrame, languages: int) -> Level:
+    """One level of the model from ``key, language, n``, fetched as plain numbers."""
+    rows = counts.toArrow()
+    keys, at = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
+    logs = np.full((len(keys), languages), 0.1, np.float32)
+    logs[at, rows["language"].to_numpy()] += rows["n"].to_numpy()
+    if len(keys):
+        np.log(logs / logs.sum(axis=0, dtype=float).astype(np.float32), out=logs)
+    return Level(keys, logs)
 
 
 def fit_languages(docs: DataFrame, usable: Column | bool = True, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Count words and n-grams per ``lang`` over up to ``rows`` documents.
 
     Takes rows with a text, a ``lang`` and an id, those for which ``usable``
-    holds, chosen by a hash of the id. Each level keeps the most frequent
-    entries, the same number for every language.
+    holds, chosen by a hash of the id. Every word and n-gram of theirs is kept.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & F.lit(usable))
     chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = labelled.join(F.broadcast(chosen), "doc_id").select("text", "lang")  # at most ``rows`` ids
-    counts = sample.mapInArrow(_counted, "lang string, level int, key bigint, n bigint").groupBy("lang", "level", "key").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("langs", F.lit(max(1, labelled.select("lang").distinct().count())))
-    rank = F.row_number().over(Window.partitionBy("lang", "level").orderBy(F.desc("n"), "key"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") * F.col("langs") <= LEVEL_ENTRIES).drop("rank", "langs").toPandas()
-    languages = sorted(top["lang"].unique())
-    levels = []
-    for level in range(LONGEST + 1):
-        part = top[top["level"] == level]
-        keys, at = np.unique(part["key"].to_numpy(np.int64).astype(np.uint64), return_inverse=True)
-        n = np.full((len(keys), len(languages)), 0.1)
-        n[at, np.searchsorted(languages, part["lang"].to_numpy(str)) if len(part) else at] += part["n"].to_numpy(float)
-        levels.append(Level(keys, np.log(n / n.sum(axis=0, keepdims=True)) if len(keys) else n))
-    return LanguageModel(languages, levels)
+    sample = saved(labelled.join(F.broadcast(chosen), "doc_id").select("text", "lang"), "language-sample")  # at most ``rows`` ids
+    languages = [r["lang"] for r in sample.select("lang").distinct().orderBy("lang").collect()]
+    number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")) - 1
+    counted = sample.select("text", number.cast("int")).mapInArrow(lambda b: _counted(b, len(languages)), "language int, level int, key bigint, n bigint")
+    counts = saved(counted.groupBy("language", "level", "key").agg(F.sum("n").alias("n")), "language-counts")
+    return LanguageModel(languages, [_level(counts.where(F.col("level") == i).select("key", "language", "n"), len(languages)) for i in range(LONGEST + 1)])
 
 
 def _known(level: Level, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

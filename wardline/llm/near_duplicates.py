@@ -203,13 +203,13 @@ def _links_between(members: pa.Table, least: float) -> pa.Table:
 
 
 def _groups(rows: DataFrame, least: float) -> DataFrame:
-    """``id, root`` for the rows ``row, text, signature`` (distinct texts) that are linked to a smaller row."""
+    """``id, root`` for the rows ``row, text, bytes, signature`` (distinct texts) that are linked to a smaller row."""
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND_SLOTS * i + 1, 2 * BAND_SLOTS)) for i in range(BANDS)]
-    bands = rows.select("row", F.octet_length("text").alias("bytes"), F.explode(F.array(*keys)).alias("band"))
+    bands = rows.select("row", "bytes", F.explode(F.array(*keys)).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).where("n > 1")
     members = saved(bands.drop("bytes").join(shared, "band"), "bands")
     company = members.groupBy("row").agg(F.sum("n").alias("company"))
-    texts = saved(rows.join(company, "row"), "candidates")
+    texts = saved(rows.drop("bytes").join(company, "row"), "candidates")
     none = texts.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
     links, groups = none, none.toDF("id", "root")
 
@@ -265,7 +265,9 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     rows = saved(signed.withColumn("_row", F.monotonically_increasing_id()), "signatures")
     copies = rows.where("_signed.digest is not null").groupBy("_signed.digest").agg(F.min("_row").alias("row"))
     copies = saved(copies, "copies")
-    distinct = rows.select(F.col("_row").alias("row"), "text", "_signed.signature").join(copies.select("row"), "row", "left_semi")
+    # text sizes are taken before the join, which then moves no texts for them
+    sized = rows.select(F.col("_row").alias("row"), "text", F.octet_length("text").alias("bytes"), "_signed.signature")
+    distinct = sized.join(copies.select("row"), "row", "left_semi")
     groups = _groups(distinct, least)
 
     ids = rows.select("_row", "doc_id", "_signed.digest").join(copies, "digest", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.automaton import SuffixAutomaton
-from wardline.llm.components import saved
+from wardline.llm.components import discard, saved
 from wardline.llm.spans import merged_spans
 from wardline.llm.words import NOT_SPACE, Block, find_words, per_text, span_hashes, text_blocks, windows, word_bounds
 
@@ -156,6 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     found = saved(texts.select("doc_id", "copy", F.inline(listed("text")["stretches"])), "stretches")
     several = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
     shared = saved(found.join(several, "anchor"), "stretches")
+    discard(found)
 
     # equal stretches count once, for the earliest document that has them
     place = F.struct("doc_id", "copy", "first", "size")

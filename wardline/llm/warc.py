@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Payloads of fewer bytes are always stored in full.
 LEAST_SHARED_BYTES = 100
+#: Beyond so many ranges, tasks read several.
+MOST_TASKS = 50_000
 RANGE_BYTES = 16 << 20
 _READ_BYTES = 1 << 20
 _MAGIC = b"\x1f\x8b\x08"
@@ -172,4 +174,5 @@ def read_pages(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -
                 names = [field.split()[0] for field in _RECORD.split(", ")]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORD)
+    # so many tasks as ranges: by columns, adaptive execution would merge these small rows into one task
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS))).mapInArrow(read, _RECORD)
