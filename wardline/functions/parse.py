@@ -59,6 +59,9 @@ def parse_iso_instant(c: Column | str) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    The remainder goes first: the division is then exact for any timestamp.
+    """
+    micros, day = F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))

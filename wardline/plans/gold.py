@@ -138,15 +138,19 @@ def dim_insurance(admissions: DataFrame) -> DataFrame:
 
 
 def dim_location(silver_capacity: DataFrame) -> DataFrame:
-    """One location per (STATE, city, zip, fips) seen in capacity reports."""
-    loc = silver_capacity.select(
+    """One location per (STATE, city, zip, fips) seen in capacity reports.
+
+    Reports without a state, a city and a ZIP are left out. A blank ZIP counts
+    as one here, though it becomes NULL.
+    """
+    placed = silver_capacity.where(clean("state").isNotNull() | clean("city").isNotNull() | F.col("zip_code").isNotNull())
+    loc = placed.select(
         clean_upper("state").alias("state"),
         clean_lower("city").alias("city"),
         clean("zip_code").alias("zip_code"),
         clean("fips_code").alias("fips_code"),
         clean("metro_micro_area").alias("metro_micro_area"),
     )
-    loc = loc.where(F.col("state").isNotNull() | F.col("city").isNotNull() | F.col("zip_code").isNotNull())
     grouped = loc.groupBy("state", "city", "zip_code", "fips_code").agg(F.min("metro_micro_area").alias("metro_micro_area"))
     parts = [F.coalesce(F.col(c), F.lit("")) for c in ("state", "city", "zip_code", "fips_code")]
     key = F.md5(F.concat_ws("|", *parts))

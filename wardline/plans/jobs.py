@@ -9,7 +9,7 @@ The bronze, silver and gold table jobs save their table and its check
 results as a new version and return what was saved. Reports read the newest
 refresh of the warehouse that ``spark.wardline.warehouse`` names, and
 otherwise compute what they need from the raw tables. Without that setting
-tables are saved in a fresh folder below the session's checkpoint folder.
+all jobs of a session save to one folder below its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import admission_reports as adm
 from wardline.plans import capacity_reports as cap
-from wardline.plans import diagnostics
+from wardline.plans import diagnostics, hospital_history, reconciliation, stays
 from wardline.plans import vitals_reports as vit
-from wardline.plans.refresh import latest_run, save_table
+from wardline.plans.dashboard import dashboard_panels
+from wardline.plans.refresh import latest_run, replace_table, save_table
 from wardline.plans.refresh import refresh_warehouse as refresh
 from wardline.plans.settings import admissions_window, run_date, vitals_window, warehouse_root
 from wardline.plans.silver import DEFAULT_DATE
-from wardline.plans.warehouse import Warehouse
+from wardline.plans.warehouse import Warehouse, all_checks_passed
 from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
 from wardline.streaming.codec import decoded_events, undecodable
 
@@ -88,7 +89,12 @@ def reported(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _target(spark: SparkSession) -> str:
-    return warehouse_root(spark) or workspace(spark, "warehouse")
+    """Where jobs save: the warehouse the session names, else one folder for all of the session."""
+    root = warehouse_root(spark) or spark.conf.get("spark.wardline.sessionFolder", None)
+    if root is None:
+        root = workspace(spark, "warehouse")
+        spark.conf.set("spark.wardline.sessionFolder", root)
+    return root
 
 
 def _saved(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -405,3 +411,56 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def covid_bed_share_by_state_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return cap.covid_bed_share_by_state_week(reported(spark, source_dir).fact_hospital_capacity)
+
+
+def dashboard_from_saved_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the two facts that the dashboard needs, then read all its panels from them.
+
+    A rerun replaces the saved facts.
+    """
+    w, root = warehouse(spark, source_dir), _target(spark)
+    admissions = replace_table(root, "fact_admissions", w.fact_admissions, "admission_date")
+    vitals = replace_table(root, "fact_vital_signs", w.fact_vital_signs, "event_date")
+    return dashboard_panels(admissions, vitals, admissions_window(spark), vitals_window(spark))
+
+
+def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare raw tables, silver and gold; the results and whether all passed are saved."""
+    w = warehouse(spark, source_dir)
+    names = ["healthcare_admissions", "hospital_capacity", "dim_date", "dim_hospital", "fact_admissions", "fact_hospital_capacity", "fact_vital_signs"]
+    tables = {name: save_table(_target(spark), name, w.table(name)) for name in names}
+    saved = Warehouse(spark, w.raw_admissions, w.raw_capacity, w.raw_placekey, w.raw_vitals, w.as_of, tables)
+    checks = reconciliation.warehouse_reconciliation(saved, w.raw_admissions, admissions_rejects(spark, source_dir), w.raw_vitals)
+    report = save_table(_target(spark), "reconciliation", checks)
+    save_table(_target(spark), "reconciliation_status", all_checks_passed(report))
+    return report
+
+
+def dim_hospital_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save and return all versions of every hospital's description."""
+    history = hospital_history.dim_hospital_history(warehouse(spark, source_dir).hospital_capacity)
+    return save_table(_target(spark), "dim_hospital_history", history)
+
+
+def complete_capacity_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hospital_history.complete_capacity_series(warehouse(spark, source_dir).hospital_capacity)
+
+
+def readmissions_within_30_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.readmissions(warehouse(spark, source_dir).healthcare_admissions)
+
+
+def hospital_daily_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.hospital_daily_census(warehouse(spark, source_dir).raw_admissions)
+
+
+def room_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.room_contacts(warehouse(spark, source_dir).raw_admissions)
+
+
+def deidentified_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save and return the admissions without names; the tokens of the persons are saved apart from them."""
+    raw = warehouse(spark, source_dir).raw_admissions
+    vault = f"{workspace(spark, 'person-tokens')}/tokens"
+    stays.person_tokens(raw).write.parquet(vault)
+    return save_table(_target(spark), "deidentified_admissions", stays.deidentified_admissions(raw, spark.read.parquet(vault)))

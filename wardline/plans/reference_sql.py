@@ -290,8 +290,8 @@ select md5(coalesce(state, '') || '|' || coalesce(city, '') || '|' || coalesce(z
 from (
   select upper({_clean('state')}) as state, lower({_clean('city')}) as city, {_clean('zip_code')} as zip_code,
     {_clean('fips_code')} as fips_code, min({_clean('metro_micro_area')}) as metro_micro_area
-  from silver_capacity group by 1, 2, 3, 4
-) g where state is not null or city is not null or zip_code is not null"""
+  from silver_capacity where {_clean('state')} is not null or {_clean('city')} is not null or zip_code is not null group by 1, 2, 3, 4
+) g"""
 
 DIM_DATE = _with(SILVER_PATIENTS_CTE, SILVER_ADMISSIONS_CTE, SILVER_CAPACITY_CTE) + f""",
 dates as (
@@ -610,6 +610,99 @@ from silver_capacity c join dim_hospital dh on dh.hospital_pk = c.hospital_pk
 where c.collection_week is not null"""
 
 
+_VALID_STAYS = f"""
+valid_admissions as (
+  select lower({_NAME}) as name, {_AGE} as age, {_GENDER} as gender, lower({_clean('hospital')}) as hospital_name,
+    {_clean('room_number')} as room_number, {_ymd('date_of_admission')} as first_day, {_ymd('discharge_date')} as discharged
+  from raw_healthcare_admissions where {_VALID}
+),
+person_days as (
+  select distinct name, age, gender, hospital_name, room_number, first_day, cast(unnest(generate_series(first_day, discharged - 1, interval 1 day)) as date) as day
+  from valid_admissions where first_day <> date '1900-01-01' and discharged <> date '1900-01-01' and discharged > first_day
+)"""
+
+HOSPITAL_DAILY_CENSUS = _with(_VALID_STAYS) + """
+select coalesce(hospital_name, 'unknown') as hospital_name, day, count(distinct (name, age, gender)) as inpatients,
+  count(distinct (name, age, gender)) filter (where day = first_day) as admitted
+from person_days group by 1, 2"""
+
+ROOM_CONTACTS = _with(_VALID_STAYS) + """,
+present as (
+  select distinct hospital_name, room_number, name || '|' || age || '|' || gender as person, day
+  from person_days where hospital_name is not null and room_number is not null
+)
+select a.hospital_name, a.room_number, a.person as person_a, b.person as person_b, min(a.day) as first_shared_day,
+  max(a.day) as last_shared_day, count(*) as shared_days
+from present a join present b on a.hospital_name = b.hospital_name and a.room_number = b.room_number and a.day = b.day and a.person < b.person
+group by 1, 2, 3, 4"""
+
+READMISSIONS_WITHIN_30_DAYS = _with(SILVER_PATIENTS_CTE, SILVER_ADMISSIONS_CTE) + """,
+stays as (select *, lower(hospital_name) as hospital from silver_admissions where admission_date <> date '1900-01-01'),
+discharges as (select distinct patient_key, hospital, discharge_date from stays where discharge_date >= admission_date),
+judged as (
+  select *, exists (select 1 from stays s where s.patient_key = d.patient_key and s.admission_date - d.discharge_date between 1 and 30) as again
+  from discharges d
+)
+select hospital as hospital_name, cast(date_trunc('month', discharge_date) as date) as discharge_month,
+  count(distinct patient_key) as discharged_patients, count(distinct patient_key) filter (where again) as readmitted_patients,
+  count(distinct patient_key) filter (where again) / count(distinct patient_key) as readmission_rate
+from judged group by 1, 2"""
+
+_HISTORY_COLUMNS = ["hospital_name", "hospital_subtype", "hospital_address", "city", "state", "zip_code", "fips_code", "metro_micro_area"]
+
+DIM_HOSPITAL_HISTORY = _with(SILVER_CAPACITY_CTE) + f""",
+weeks as (
+  select hospital_pk, collection_week, {", ".join(f"min({'upper' if c == 'state' else 'lower'}({_clean(c)})) as {c}" for c in _HISTORY_COLUMNS)}
+  from silver_capacity where collection_week is not null group by 1, 2
+),
+filled as (
+  select hospital_pk, collection_week, {{{", ".join(f"""'{c}': coalesce(
+    (select arg_max(e.{c}, e.collection_week) from weeks e where e.hospital_pk = w.hospital_pk and e.collection_week <= w.collection_week and e.{c} is not null),
+    (select arg_min(e.{c}, e.collection_week) from weeks e where e.hospital_pk = w.hospital_pk and e.collection_week > w.collection_week and e.{c} is not null))"""
+    for c in _HISTORY_COLUMNS)}}} as v
+  from weeks w
+),
+changes as (select *, lag(v) over (partition by hospital_pk order by collection_week) is distinct from v as new from filled)
+select hospital_pk, collection_week as valid_from, lead(collection_week) over later as valid_to, lead(collection_week) over later is null as is_current, v.*
+from changes where new window later as (partition by hospital_pk order by collection_week)"""
+
+_SERIES_MEASURES = [
+    "total_beds_7_day_avg", "inpatient_beds_used_7_day_avg", "total_icu_beds_7_day_avg", "icu_beds_used_7_day_avg",
+    "adult_covid_patients_7_day_avg", "influenza_patients_7_day_avg",
+]
+
+COMPLETE_CAPACITY_SERIES = _with(SILVER_CAPACITY_CTE) + f""",
+reports as (
+  select trim(hospital_pk, {_WS}) as hospital_pk, cast(collection_week - cast((dayofweek(collection_week) + 2) % 7 as integer) as date) as week, {", ".join(_SERIES_MEASURES)}
+  from silver_capacity where collection_week is not null
+),
+long as ({" union all ".join(f"select hospital_pk, week, '{m}' as measure, {m} as value from reports" for m in _SERIES_MEASURES)}),
+known as (select hospital_pk, week, measure, avg(distinct value) as value from long where value >= 0 group by 1, 2, 3),
+grid as (
+  select hospital_pk, measure, cast(unnest(generate_series(min(week), max(week), interval 7 day)) as date) as week from long group by 1, 2
+),
+beside as (
+  select g.*, k.value as own, a.week as w0, a.value as v0, b.week as w1, b.value as v1 from grid g
+  left join known k on (k.hospital_pk, k.measure, k.week) = (g.hospital_pk, g.measure, g.week)
+  asof left join known a on a.hospital_pk = g.hospital_pk and a.measure = g.measure and a.week <= g.week
+  asof left join known b on b.hospital_pk = g.hospital_pk and b.measure = g.measure and b.week >= g.week
+)
+select hospital_pk, week as collection_week, measure,
+  case when own is not null then own when v0 is not null and v1 is not null then v0 + (v1 - v0) * (week - w0) / (w1 - w0) else coalesce(v0, v1) end as value,
+  case when own is not null then 'reported' when coalesce(v0, v1) is not null then 'estimated' else 'unknown' end as status
+from beside"""
+
+DASHBOARD_FROM_SAVED_FACTS = f"""
+with overview as ({ADMISSIONS_OVERVIEW}), days as ({ADMISSIONS_BY_DAY}), payers as ({INSURANCE_MIX}), alerts as ({ALERT_DISTRIBUTION})
+select 'admissions_overview' as panel, '' as item, measure, value
+from (select admissions::double as admissions, patients::double as patients, avg_los::double as avg_los, avg_billing::double as avg_billing from overview)
+  unpivot (value for measure in (admissions, patients, avg_los, avg_billing))
+union all select 'admissions_by_day', cast(admission_date as varchar), 'admissions', admissions from days
+union all select 'insurance_mix', insurance_provider, 'admissions', admissions from payers
+union all select 'alert_distribution', alert_flag, 'event_count', event_count from alerts
+union all select 'alert_distribution', alert_flag, 'pct', pct from alerts"""
+
+
 def reference_sql_but_key() -> dict[str, tuple[str, str]]:
     """Job name to (row key column, SQL stating every other column)."""
     return {
@@ -639,6 +732,8 @@ def reference_sql() -> dict[str, str]:
         "vitals_alert_counts_streaming", "vitals_hourly_windows", "land_vitals_stream", "ingest_vitals_lake",
         "stream_vitals_to_database", "dedup_vitals_messages_stream", "vitals_high_risk_episodes",
         "covid_bed_share_by_state_week", "silver_patients", "dim_patient",
+        "hospital_daily_census", "room_contacts", "readmissions_within_30_days", "dim_hospital_history",
+        "complete_capacity_series", "dashboard_from_saved_facts",
     ]
     g = globals()
     return {n: g[n.upper()].strip() for n in names}

@@ -166,6 +166,19 @@ def save_table(root: str, name: str, df: DataFrame) -> DataFrame:
     return rows
 
 
+def replace_table(root: str, name: str, df: DataFrame, partition: str) -> DataFrame:
+    """Save a table as ``<root>/current/<name>`` in place of what was saved there before, with its check results.
+
+    Unlike versions, it is there once, partitioned by ``partition``. Nothing
+    may read the old rows while they are replaced, ``df`` included.
+    """
+    spark, path = df.sparkSession, f"{root}/current/{name}"
+    partitioned_write(df, f"{path}/rows", partition, LAYOUT[name][1], mode="overwrite")
+    rows = spark.read.schema(df.schema).parquet(f"{path}/rows").select(*df.columns)
+    run_checks(name, rows, FACT_CHECKS[name]).write.mode("overwrite").parquet(f"{path}/checks")
+    return rows
+
+
 def latest_table(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest complete version that ``save_table`` wrote, or None."""
     return next(iter(complete_versions(spark, f"{root}/tables/{name}", "rows")), None)
