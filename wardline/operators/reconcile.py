@@ -7,6 +7,8 @@ one it refers to, all of its references in one pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ def reconciled(checks: dict[str, tuple[str, str]], *frames: DataFrame) -> DataFr
     A check is a pair of SQL expressions over the columns of the one-row
     ``frames``. NULL, as a sum over no rows gives, counts as 0.
     """
-    one = frames[0]
-    for frame in frames[1:]:
-        one = one.join(frame, F.lit(True))  # all have one row
+    named = [f.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in f.columns]))) for f in frames]
+    together = reduce(DataFrame.unionAll, named).agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("all"))  # a few figures
+    one = together.select(*[F.col("all")[c].alias(c) for f in frames for c in f.columns])
     rows = [
         F.struct(F.lit(name).alias("check_name"), *[F.coalesce(F.expr(sql).cast("double"), F.lit(0.0)).alias(side) for side, sql in zip(("expected", "actual"), pair)])
         for name, pair in checks.items()

@@ -703,6 +703,9 @@ union all select 'alert_distribution', alert_flag, 'event_count', event_count fr
 union all select 'alert_distribution', alert_flag, 'pct', pct from alerts"""
 
 
+LIVE_VITALS_FACT_BUT_KEY = FACT_VITAL_SIGNS_BUT_KEY.replace("from raw_vitals_sign", f"from ({DEDUP_VITALS_MESSAGES_STREAM}) distinct_messages")
+
+
 def reference_sql_but_key() -> dict[str, tuple[str, str]]:
     """Job name to (row key column, SQL stating every other column)."""
     return {
@@ -712,6 +715,7 @@ def reference_sql_but_key() -> dict[str, tuple[str, str]]:
         "fact_admissions": ("admission_key", FACT_ADMISSIONS_BUT_KEY.strip()),
         "fact_hospital_capacity": ("capacity_key", FACT_HOSPITAL_CAPACITY_BUT_KEY.strip()),
         "fact_vital_signs": ("vital_key", FACT_VITAL_SIGNS_BUT_KEY.strip()),
+        "live_vitals_fact": ("vital_key", LIVE_VITALS_FACT_BUT_KEY.strip()),
     }
 
 
