@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import admission_reports as adm
 from wardline.plans import capacity_reports as cap
-from wardline.plans import diagnostics, hospital_history, reconciliation, stays
+from wardline.plans import diagnostics, forecasts, hospital_history, reconciliation, stays
 from wardline.plans import vitals_reports as vit
 from wardline.plans.dashboard import dashboard_panels
 from wardline.plans.refresh import latest_run, replace_table, save_table
 from wardline.plans.refresh import refresh_warehouse as refresh
-from wardline.plans.settings import admissions_window, run_date, vitals_window, warehouse_root
+from wardline.plans.settings import admissions_window, forecast_window, run_date, vitals_window, warehouse_root
 from wardline.plans.silver import DEFAULT_DATE
 from wardline.plans.warehouse import Warehouse, all_checks_passed
 from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
@@ -464,3 +464,12 @@ def deidentified_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     vault = f"{workspace(spark, 'person-tokens')}/tokens"
     stays.person_tokens(raw).write.parquet(vault)
     return save_table(_target(spark), "deidentified_admissions", stays.deidentified_admissions(raw, spark.read.parquet(vault)))
+
+
+def forecast_bed_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.forecast_bed_demand(warehouse(spark, source_dir).hospital_capacity)
+
+
+def predict_high_risk_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chances for the month after the vitals report window's last full month."""
+    return forecasts.predict_high_risk_days(warehouse(spark, source_dir).vitals_sign, *forecast_window(spark))

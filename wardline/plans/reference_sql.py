@@ -703,6 +703,26 @@ union all select 'alert_distribution', alert_flag, 'event_count', event_count fr
 union all select 'alert_distribution', alert_flag, 'pct', pct from alerts"""
 
 
+VITALS_ANOMALY_ALERTS = """
+with events as (
+  select distinct subject_id, device_id, event_time, heart_rate, oxygen_level, systolic_bp, diastolic_bp, body_temperature, activity_level, alert_flag
+  from raw_vitals_sign where subject_id is not null and event_time is not null
+),
+readings as (
+  select subject_id as patient_key, device_id, event_time, measure, value from (
+    select subject_id, device_id, event_time, heart_rate * 10::hugeint as heart_rate, oxygen_level * 10::hugeint as oxygen_level,
+      systolic_bp * 10::hugeint as systolic_bp, diastolic_bp * 10::hugeint as diastolic_bp,
+      cast(round(round(cast(body_temperature as double), 1) * 10) as hugeint) as body_temperature
+    from events
+  ) unpivot (value for measure in (heart_rate, oxygen_level, systolic_bp, diastolic_bp, body_temperature))
+),
+ranged as (
+  select *, count(*) over before as n, sum(value) over before as s, sum(value * value) over before as q from readings
+  window before as (partition by patient_key, measure order by epoch_us(event_time) range between 2592000000000 preceding and 1 preceding)
+)
+select patient_key, device_id, event_time, measure, value / 10 as reading, n as baseline_readings, s / n / 10 as baseline_mean
+from ranged where n >= 10 and (n * value - s) * (n * value - s) > 9 * (n * q - s * s)"""
+
 LIVE_VITALS_FACT_BUT_KEY = FACT_VITAL_SIGNS_BUT_KEY.replace("from raw_vitals_sign", f"from ({DEDUP_VITALS_MESSAGES_STREAM}) distinct_messages")
 
 
@@ -737,7 +757,7 @@ def reference_sql() -> dict[str, str]:
         "stream_vitals_to_database", "dedup_vitals_messages_stream", "vitals_high_risk_episodes",
         "covid_bed_share_by_state_week", "silver_patients", "dim_patient",
         "hospital_daily_census", "room_contacts", "readmissions_within_30_days", "dim_hospital_history",
-        "complete_capacity_series", "dashboard_from_saved_facts",
+        "complete_capacity_series", "dashboard_from_saved_facts", "vitals_anomaly_alerts",
     ]
     g = globals()
     return {n: g[n.upper()].strip() for n in names}

@@ -16,6 +16,9 @@ RUN_DATE = dt.date(2026, 1, 1)
 ADMISSIONS_FROM, ADMISSIONS_TO = dt.date(2020, 2, 1), dt.date(2020, 4, 1)
 VITALS_FROM, VITALS_TO = dt.date(2026, 1, 1), dt.date(2026, 6, 1)
 
+# Days that high-risk vitals are predicted for, inclusive; only earlier events are learnt from.
+FORECAST_FROM, FORECAST_TO = dt.date(2026, 6, 1), dt.date(2026, 6, 30)
+
 
 def _date(spark: SparkSession, key: str, default: dt.date) -> dt.date:
     v = spark.conf.get(f"spark.wardline.{key}", None)
@@ -37,3 +40,7 @@ def admissions_window(spark: SparkSession) -> tuple[dt.date, dt.date]:
 
 def vitals_window(spark: SparkSession) -> tuple[dt.date, dt.date]:
     return _date(spark, "vitalsFrom", VITALS_FROM), _date(spark, "vitalsTo", VITALS_TO)
+
+
+def forecast_window(spark: SparkSession) -> tuple[dt.date, dt.date]:
+    return _date(spark, "forecastFrom", FORECAST_FROM), _date(spark, "forecastTo", FORECAST_TO)
