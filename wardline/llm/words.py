@@ -100,7 +100,11 @@ def byte_hashes(block: Block, start: np.ndarray, end: np.ndarray, fold: bool = F
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Consecutive texts in blocks of about ``limit`` bytes; null texts are empty."""
+    """Consecutive texts in blocks of about ``limit`` bytes; null texts are empty.
+
+    Memory that Arrow keeps of earlier batches goes back to the system first.
+    """
+    pa.default_memory_pool().release_unused()
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
