@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 SLICE_DAYS = 28
 
 
-def merge_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
-    """The days that the intervals of each key cover, as disjoint intervals with gaps between them.
+def interval_runs(intervals: DataFrame, keys: list[str], adjoining: bool = True) -> DataFrame:
+    """``start``, latest ``end`` and ``run`` for each key and first day: ``run`` is where its chain of intervals begins.
 
-    Intervals that end on or before their first day cover nothing. Keys may be NULL.
+    Intervals of a chain overlap; with ``adjoining`` it also goes on where one
+    begins on the day another has ended. Those that end on or before their
+    first day are left out. Keys may be NULL.
     """
     longest = intervals.where("end > start").groupBy(*keys, "start").agg(F.max("end").alias("end"))
     in_order = Window.partitionBy(*keys).orderBy("start")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = longest.withColumn("_new", (before.isNull() | (F.col("start") > before)).cast("int"))
-    runs = starts.withColumn("_run", F.sum("_new").over(in_order))
-    return runs.groupBy(*keys, "_run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_run")
+    new = before.isNull() | (F.col("start") > before if adjoining else F.col("start") >= before)
+    return longest.withColumn("run", F.when(new, F.col("start"))).withColumn("run", F.max("run").over(in_order))
+
+
+def merge_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
+    """The days that the intervals of each key cover, as disjoint intervals with gaps between them."""
+    runs = interval_runs(intervals, keys).groupBy(*keys, "run").agg(F.max("end").alias("end"))
+    return runs.select(*keys, F.col("run").alias("start"), "end")
 
 
 def count_per_day(intervals: DataFrame, keys: list[str], count: str) -> DataFrame:

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import admission_reports as adm
 from wardline.plans import capacity_reports as cap
-from wardline.plans import diagnostics, forecasts, hospital_history, reconciliation, stays
+from wardline.plans import bed_transfers, diagnostics, forecasts, hospital_history, reconciliation, retention, source_quality, stays
 from wardline.plans import vitals_reports as vit
 from wardline.plans.dashboard import dashboard_panels
-from wardline.plans.refresh import latest_run, replace_table, save_table
+from wardline.plans.refresh import latest_run, save_table, saved_copies
 from wardline.plans.refresh import refresh_warehouse as refresh
-from wardline.plans.settings import admissions_window, forecast_window, run_date, vitals_window, warehouse_root
+from wardline.plans.settings import admissions_window, forecast_window, retained_from, run_date, vitals_window, warehouse_root
 from wardline.plans.silver import DEFAULT_DATE
 from wardline.plans.warehouse import Warehouse, all_checks_passed
 from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
@@ -416,11 +416,11 @@ def covid_bed_share_by_state_week(spark: SparkSession, source_dir: str) -> DataF
 def dashboard_from_saved_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the two facts that the dashboard needs, then read all its panels from them.
 
-    A rerun replaces the saved facts.
+    A rerun saves them anew; their names then stand for the new copy alone.
     """
     w, root = warehouse(spark, source_dir), _target(spark)
-    admissions = replace_table(root, "fact_admissions", w.fact_admissions, "admission_date")
-    vitals = replace_table(root, "fact_vital_signs", w.fact_vital_signs, "event_date")
+    admissions = save_table(root, "fact_admissions", w.fact_admissions, "admission_date")
+    vitals = save_table(root, "fact_vital_signs", w.fact_vital_signs, "event_date")
     return dashboard_panels(admissions, vitals, admissions_window(spark), vitals_window(spark))
 
 
@@ -473,3 +473,32 @@ def forecast_bed_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 def predict_high_risk_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chances for the month after the vitals report window's last full month."""
     return forecasts.predict_high_risk_days(warehouse(spark, source_dir).vitals_sign, *forecast_window(spark))
+
+
+def infection_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.infection_clusters(warehouse(spark, source_dir).raw_admissions)
+
+
+def bed_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bed_transfers.bed_transfer_plan(warehouse(spark, source_dir).hospital_capacity)
+
+
+def source_quality_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return source_quality.source_quality_by_month(w.raw_admissions, w.raw_capacity, w.raw_placekey, w.raw_vitals)
+
+
+def purge_lapsed_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the tables that hold persons without those who have lapsed, and return what was removed.
+
+    Their names stand for the new copies from then on. Jobs never delete what
+    an earlier run saved: the folders that may still hold removed rows are
+    listed in the saved table ``copies_to_delete``, for whoever looks after the storage.
+    """
+    w, root = warehouse(spark, source_dir), _target(spark)
+    old = [(name, path) for name in retention.PERSONAL_TABLES for path in saved_copies(spark, root, name)]
+    tables = {name: w.raw_admissions if name.startswith("raw_") else w.table(name) for name in retention.PERSONAL_TABLES}
+    kept = retention.without_lapsed(tables, retained_from(spark))
+    kept = {name: save_table(root, name, rows) for name, rows in kept.items()}
+    save_table(root, "copies_to_delete", spark.createDataFrame(old, "table_name string, path string"))
+    return retention.removal_report(tables, kept)

@@ -648,6 +648,84 @@ select hospital as hospital_name, cast(date_trunc('month', discharge_date) as da
   count(distinct patient_key) filter (where again) / count(distinct patient_key) as readmission_rate
 from judged group by 1, 2"""
 
+BED_TRANSFER_PLAN = _with(SILVER_CAPACITY_CTE) + f""",
+weeks as (
+  select trim(hospital_pk, {_WS}) as pk, collection_week, min(state) as state,
+    max(inpatient_beds_used_7_day_avg) filter (where inpatient_beds_used_7_day_avg >= 0)::varchar::decimal(38, 15) as used,
+    min(total_beds_7_day_avg) filter (where total_beds_7_day_avg > 0)::varchar::decimal(38, 15) as total
+  from silver_capacity where collection_week is not null group by 1, 2
+),
+homes as (select pk, min(state) as home from weeks group by 1),
+gaps as (select home, collection_week, pk, ceil(used - total)::bigint as excess from weeks join homes using (pk) where home is not null),
+places as (
+  select home, collection_week, pk, full_up, row_number() over (partition by home, collection_week, full_up order by size desc, pk, place) as place
+  from (select *, excess > 0 as full_up, abs(excess) as size, unnest(generate_series(1, abs(excess))) as place from gaps where excess <> 0)
+)
+select p.home as state, p.collection_week, p.pk as from_hospital_pk, b.pk as to_hospital_pk, count(*) as patients
+from (select * from places where full_up) p left join (select * from places where not full_up) b using (home, collection_week, place)
+group by 1, 2, 3, 4"""
+
+_RAW_COLUMNS = {
+    "raw_healthcare_admissions": [
+        "name", "age", "gender", "blood_type", "medical_condition", "date_of_admission", "doctor", "hospital", "insurance_provider",
+        "billing_amount", "room_number", "admission_type", "discharge_date", "medication", "test_results",
+    ],
+    "raw_hospital_capacity": [
+        "_hospital_pk", "collection_week", "state", "hospital_name", "address", "city", "zip", "hospital_subtype", "fips_code", "is_metro_micro",
+        "total_beds_7_day_avg", "inpatient_beds_used_7_day_avg", "total_icu_beds_7_day_avg", "icu_beds_used_7_day_avg",
+        "total_adult_patients_hospitalized_confirmed_covid_7_day_avg", "total_patients_hospitalized_confirmed_influenza_7_day_avg",
+    ],
+    "raw_hospital_placekey": ["hospital_pk", "hospital_name", "placekey"],
+    "raw_vitals_sign": [
+        "subject_id", "device_id", "event_time", "heart_rate", "oxygen_level", "systolic_bp", "diastolic_bp", "body_temperature",
+        "activity_level", "alert_flag", "event_date",
+    ],
+}
+_RAW_MONTHS = {
+    "raw_healthcare_admissions": _ymd("date_of_admission"), "raw_hospital_capacity": _ymd("collection_week"),
+    "raw_hospital_placekey": "null", "raw_vitals_sign": "event_time",
+}
+
+
+def _column_quality(table: str, column: str) -> str:
+    given, parsed = _clean(f"cast({column} as varchar)"), None
+    if column == "age":
+        parsed = _int(column)
+    elif column == "billing_amount" or column.endswith("_7_day_avg"):
+        parsed = _dec(column)
+    elif column in ("date_of_admission", "discharge_date", "collection_week"):
+        parsed = _ymd(column)
+    unreadable = f"count(*) filter (where {given} is not null and {parsed} is null)" if parsed else "0"
+    negative = f"count(*) filter (where {parsed} < 0)" if parsed and "date" not in column and column != "collection_week" else "0"
+    return f"""select '{table}' as table_name, '{column}' as column_name, cast(date_trunc('month', cast({_RAW_MONTHS[table]} as date)) as date) as month,
+  count(*) as row_count, count(*) filter (where {given} is null) as missing, {unreadable} as unreadable, {negative} as negative,
+  count(distinct {column}) filter (where {given} is not null) as distinct_values
+from {table} group by 3"""
+
+
+SOURCE_QUALITY_BY_MONTH = " union all ".join(_column_quality(t, c) for t, columns in _RAW_COLUMNS.items() for c in columns)
+
+PURGE_LAPSED_PATIENTS = _with(SILVER_PATIENTS_CTE, SILVER_ADMISSIONS_CTE) + f""",
+dates as (
+  select lower({_NAME}) as person, {_AGE} as age, {_GENDER} as gender, unnest([{_ymd('date_of_admission')}, {_ymd('discharge_date')}]) as day
+  from raw_healthcare_admissions
+),
+lapsed as (
+  select person, age, gender from dates where person is not null and age is not null and gender is not null and day <> date '1900-01-01'
+  group by 1, 2, 3 having max(day) < date '2021-01-01'
+),
+raw_rows as (select (lower({_NAME}), {_AGE}, {_GENDER}) in (select (person, age, gender) from lapsed) as gone from raw_healthcare_admissions),
+keys as (select patient_key, (lower(patient_name), age, gender) in (select (person, age, gender) from lapsed) as gone from silver_patients),
+stays as (select k.gone from silver_admissions a join keys k using (patient_key))
+select t.table_name, count(gone_rows.gone) as rows_before, count(*) filter (where gone_rows.gone) as rows_removed
+from (values ('raw_healthcare_admissions'), ('silver_patients'), ('silver_healthcare_admissions'), ('dim_patient'), ('fact_admissions')) t(table_name)
+left join (
+  select 'raw_healthcare_admissions' as table_name, coalesce(gone, false) as gone from raw_rows
+  union all select unnest(['silver_patients', 'dim_patient']), gone from keys
+  union all select unnest(['silver_healthcare_admissions', 'fact_admissions']), gone from stays
+) gone_rows using (table_name)
+group by 1"""
+
 _HISTORY_COLUMNS = ["hospital_name", "hospital_subtype", "hospital_address", "city", "state", "zip_code", "fips_code", "metro_micro_area"]
 
 DIM_HOSPITAL_HISTORY = _with(SILVER_CAPACITY_CTE) + f""",
@@ -758,6 +836,7 @@ def reference_sql() -> dict[str, str]:
         "covid_bed_share_by_state_week", "silver_patients", "dim_patient",
         "hospital_daily_census", "room_contacts", "readmissions_within_30_days", "dim_hospital_history",
         "complete_capacity_series", "dashboard_from_saved_facts", "vitals_anomaly_alerts",
+        "bed_transfer_plan", "source_quality_by_month", "purge_lapsed_patients",
     ]
     g = globals()
     return {n: g[n.upper()].strip() for n in names}

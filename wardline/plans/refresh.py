@@ -24,7 +24,7 @@ from wardline.operators.quality import run_checks
 from wardline.plans.checks import DIMENSION_CHECKS, FACT_CHECKS, SILVER_CHECKS
 from wardline.plans.warehouse import GOLD_TABLES, RAW_TABLES, SILVER_TABLES, Warehouse, all_checks_passed
 from wardline.sources import clustered_write, ingest_lake, load_seed, partitioned_write, seed_path, table_path
-from wardline.sources.tables import complete_versions, new_version
+from wardline.sources.tables import complete_versions, folders, new_version
 
 # How each saved table is laid out: (partition column or None, sort keys).
 # The last sort key is the row key, so range partitioning can split a hot
@@ -57,8 +57,10 @@ def _write_all(writes) -> None:
             f.result()
 
 
-def save(df: DataFrame, path: str, name: str) -> None:
+def save(df: DataFrame, path: str, name: str, partition: str | None = None) -> None:
+    """Write a table in its layout, or partitioned by ``partition`` instead."""
     part, keys = LAYOUT[name]
+    part = partition or part
     if part == "admission_month":
         df = df.withColumn("admission_month", month_start("admission_date"))
     if part:
@@ -146,17 +148,19 @@ def latest_run(spark: SparkSession, root: str, passed: bool = False) -> str | No
     return None
 
 
-def save_table(root: str, name: str, df: DataFrame) -> DataFrame:
+def save_table(root: str, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
     """Save one table under ``root`` in its layout, run its checks, and return it as saved.
 
     Each save takes a new version folder ``<root>/tables/<name>/<version>``
     with the ``rows`` and, for tables with declared checks, the results in
-    ``checks``. Readers of ``latest_table`` switch to it once it is complete.
+    ``checks``. Readers of ``latest_table`` switch to it once it is complete,
+    so the name always stands for one whole copy. Earlier versions stay until
+    someone deletes them; ``saved_copies`` lists them.
     """
     spark = df.sparkSession
     version = f"{root}/tables/{name}/{new_version()}"
     if name in LAYOUT:
-        save(df, f"{version}/rows", name)
+        save(df, f"{version}/rows", name, partition)
     else:
         df.write.parquet(f"{version}/rows")
     rows = spark.read.schema(df.schema).parquet(f"{version}/rows").select(*df.columns)
@@ -166,17 +170,9 @@ def save_table(root: str, name: str, df: DataFrame) -> DataFrame:
     return rows
 
 
-def replace_table(root: str, name: str, df: DataFrame, partition: str) -> DataFrame:
-    """Save a table as ``<root>/current/<name>`` in place of what was saved there before, with its check results.
-
-    Unlike versions, it is there once, partitioned by ``partition``. Nothing
-    may read the old rows while they are replaced, ``df`` included.
-    """
-    spark, path = df.sparkSession, f"{root}/current/{name}"
-    partitioned_write(df, f"{path}/rows", partition, LAYOUT[name][1], mode="overwrite")
-    rows = spark.read.schema(df.schema).parquet(f"{path}/rows").select(*df.columns)
-    run_checks(name, rows, FACT_CHECKS[name]).write.mode("overwrite").parquet(f"{path}/checks")
-    return rows
+def saved_copies(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All folders under ``root`` with rows of a table, from single saves and from refreshes, complete or not."""
+    return folders(spark, f"{root}/tables/{name}/*") + folders(spark, f"{root}/runs/*/*/{name}")
 
 
 def latest_table(spark: SparkSession, root: str, name: str) -> str | None:

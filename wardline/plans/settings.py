@@ -19,6 +19,9 @@ VITALS_FROM, VITALS_TO = dt.date(2026, 1, 1), dt.date(2026, 6, 1)
 # Days that high-risk vitals are predicted for, inclusive; only earlier events are learnt from.
 FORECAST_FROM, FORECAST_TO = dt.date(2026, 6, 1), dt.date(2026, 6, 30)
 
+# Patients without a hospital stay since this day are removed on a purge.
+RETAINED_FROM = dt.date(2021, 1, 1)
+
 
 def _date(spark: SparkSession, key: str, default: dt.date) -> dt.date:
     v = spark.conf.get(f"spark.wardline.{key}", None)
@@ -44,3 +47,7 @@ def vitals_window(spark: SparkSession) -> tuple[dt.date, dt.date]:
 
 def forecast_window(spark: SparkSession) -> tuple[dt.date, dt.date]:
     return _date(spark, "forecastFrom", FORECAST_FROM), _date(spark, "forecastTo", FORECAST_TO)
+
+
+def retained_from(spark: SparkSession) -> dt.date:
+    return _date(spark, "retainedFrom", RETAINED_FROM)

@@ -1,4 +1,4 @@
-"""Persons and their hospital stays: census, shared rooms, readmissions and a release without names.
+"""Persons and their hospital stays: census, shared rooms, chains of contacts, readmissions and a release without names.
 
 A person is a lower-cased name with age and gender, read from the raw
 admissions, so spellings that differ in case are one person. Readmissions go
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import clean, clean_lower, month_start, or_unknown
-from wardline.operators.intervals import count_per_day, merge_intervals, overlaps
+from wardline.operators.components import components
+from wardline.operators.intervals import count_per_day, interval_runs, merge_intervals, overlaps
 from wardline.plans.silver import DEFAULT_DATE, admission_fields, valid_admission
+from wardline.sources.tables import saved
 
 READMITTED_WITHIN_DAYS = 30
 
@@ -32,6 +34,12 @@ def person_stays(raw_admissions: DataFrame) -> DataFrame:
     )
 
 
+def _named_stays(raw_admissions: DataFrame) -> DataFrame:
+    """``person_stays`` with each person written as ``name|age|gender``."""
+    text = F.concat_ws("|", "person.name", F.col("person.age").cast("string"), "person.gender")
+    return person_stays(raw_admissions).withColumn("person", text)
+
+
 def hospital_daily_census(raw_admissions: DataFrame) -> DataFrame:
     """Persons in each hospital on each day, and those with a stay that begins then.
 
@@ -47,16 +55,42 @@ def hospital_daily_census(raw_admissions: DataFrame) -> DataFrame:
 
 def room_contacts(raw_admissions: DataFrame) -> DataFrame:
     """Pairs of persons who were in one room of a hospital on the same days."""
-    stays = person_stays(raw_admissions).where("hospital_name IS NOT NULL AND room_number IS NOT NULL")
-    named = stays.withColumn("person", F.concat_ws("|", "person.name", F.col("person.age").cast("string"), "person.gender"))
+    stays = _named_stays(raw_admissions).where("hospital_name IS NOT NULL AND room_number IS NOT NULL")
     room = ["hospital_name", "room_number"]
-    found = overlaps(merge_intervals(named, [*room, "person"]), room, "person")
+    found = overlaps(merge_intervals(stays, [*room, "person"]), room, "person")
     return found.select(
         *room, F.col("a").alias("person_a"), F.col("b").alias("person_b"),
         F.col("first_day").alias("first_shared_day"), F.col("last_day").alias("last_shared_day"), F.col("days").alias("shared_days"),
     )
 
 
+def infection_clusters(raw_admissions: DataFrame) -> DataFrame:
+    """Spells in hospital that chains of shared rooms link, with the name and the number of persons of their cluster.
+
+    A spell is a run of days on which a person is in any hospital. While the
+    stays in a room overlap without a gap, all their spells belong together,
+    so each is linked to the first of them instead of to every other: a crowded
+    room costs one link per stay. Spells without contacts are left out.
+    """
+    room = ["hospital_name", "room_number"]
+    stays = _named_stays(raw_admissions)
+    spells = interval_runs(stays, ["person"]).withColumn("spell", F.concat_ws("|", "person", F.col("run").cast("string")))
+    in_rooms = stays.where("hospital_name IS NOT NULL AND room_number IS NOT NULL").select(*room, "person", "start", "end")
+    in_rooms = in_rooms.groupBy(*room, "person", "start").agg(F.max("end").alias("end"))
+    chains = interval_runs(in_rooms, room, adjoining=False).select(*room, "start", F.col("run").alias("chain"))
+    present = in_rooms.join(spells.select("person", "start", "spell"), ["person", "start"]).join(chains, [*room, "start"])
+    firsts = present.groupBy(*room, "chain").agg(F.min("spell").alias("b"))
+    links = present.join(firsts, [*room, "chain"]).select(F.col("spell").alias("a"), "b").where("a != b").distinct()
+
+    linked = components(saved(links, "room-links")).toDF("spell", "cluster")
+    linked = linked.unionAll(linked.select("cluster", "cluster").distinct())
+    whole = spells.groupBy("person", "run", "spell").agg(F.max("end").alias("end")).join(linked, "spell")
+    sizes = whole.groupBy("cluster").agg(F.count_distinct("person").alias("cluster_persons"))
+    return whole.join(sizes, "cluster").select(
+        "person", F.col("run").alias("first_day"), F.date_sub("end", 1).alias("last_day"), "cluster", "cluster_persons"
+    )
+
+
 def readmissions(silver_admissions: DataFrame, within: int = READMITTED_WITHIN_DAYS) -> DataFrame:
     """Patients discharged per hospital and month, and those admitted anywhere 1 to ``within`` days later.
 

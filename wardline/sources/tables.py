@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +53,16 @@ def new_version() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``, in which ``*`` stands for any name."""
+    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(glob) or []]
+
+
 def complete_versions(spark: SparkSession, parent: str, part: str) -> list[str]:
     """Subfolders of ``parent`` in which ``part`` was written completely, newest first."""
-    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/{part}/_SUCCESS")
-    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [status.getPath().toString() for status in fs.globStatus(marks) or []]
+    found = folders(spark, f"{parent}/*/{part}/_SUCCESS")
     return sorted((f.removesuffix(f"/{part}/_SUCCESS") for f in found), reverse=True)
 
 
@@ -76,3 +82,24 @@ def workspace(spark: SparkSession, job: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/wardline/{job}-{uuid.uuid4().hex[:12]}"
+
+
+#: Folders that this process has written for frames still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared working folder and read back, which ends its lineage."""
+    path = workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[rows] = path
+    return rows
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the folder that ``saved`` wrote for ``rows``, once nothing reads them any more."""
+    path = _folders.pop(rows)
+    context = rows.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
