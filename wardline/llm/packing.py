@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.components import saved
 from wardline.llm.tokens import closed, encoder
 from wardline.llm.words import text_blocks
-from wardline.sources.tables import workspace
+from wardline.sources.tables import saved, workspace
 
 SEQUENCE_TOKENS = 2048
 

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.automaton import SuffixAutomaton
-from wardline.llm.components import discard, saved
 from wardline.llm.spans import merged_spans
 from wardline.llm.words import NOT_SPACE, Block, find_words, per_text, span_hashes, text_blocks, windows, word_bounds
+from wardline.sources.tables import discard, saved
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 12
