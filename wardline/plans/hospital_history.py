@@ -56,21 +56,24 @@ def complete_capacity_series(silver_capacity: DataFrame) -> DataFrame:
     reports = silver_capacity.where("collection_week IS NOT NULL").select(
         F.trim("hospital_pk", F.lit(WHITESPACE)).alias("hospital_pk"), friday.alias("collection_week"), *measures
     )
-    weeks = reports.groupBy("hospital_pk").agg(F.min("collection_week").alias("first"), F.max("collection_week").alias("last"))
-    weeks = weeks.select("hospital_pk", F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("collection_week"))
-    weeks = weeks.withColumn("measure", F.explode(F.array(*map(F.lit, measures))))
-    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
-    values = reports.select("hospital_pk", "collection_week", F.inline(each)).where("value >= 0").distinct()
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.when(F.col(m) >= 0, F.col(m)).alias("value")) for m in measures])
+    values = reports.select("hospital_pk", "collection_week", F.inline(each)).distinct()
     values = values.groupBy("hospital_pk", "collection_week", "measure").agg(F.avg("value").alias("value"))
 
-    rows = weeks.join(values, ["hospital_pk", "collection_week", "measure"], "left")
+    # Each reported week also stands for the unreported ones up to the next, so no calendar has to be joined.
+    hospital = Window.partitionBy("hospital_pk", "measure")
+    forwards, backwards = hospital.orderBy("collection_week"), hospital.orderBy(F.desc("collection_week"))
     known = F.when(F.col("value").isNotNull(), F.struct(F.unix_date("collection_week").alias("day"), "value"))
-    earlier, later = _nearest(known, Window.partitionBy("hospital_pk", "measure").orderBy("collection_week"))
-    rows = rows.withColumns({"earlier": earlier, "later": later})
-    part = (F.unix_date("collection_week") - F.col("earlier.day")) / (F.col("later.day") - F.col("earlier.day"))
+    rows = values.withColumns({
+        "earlier": F.last(known, ignorenulls=True).over(forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "next": F.lead("collection_week").over(forwards),
+    }).withColumn("later", F.last(known, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+    until = F.coalesce(F.date_sub("next", 7), F.col("collection_week"))
+    rows = rows.withColumn("week", F.explode(F.sequence(F.col("collection_week"), until, F.expr("interval 7 days"))))
+    reported = F.when(F.col("week") == F.col("collection_week"), F.col("value"))
+    part = (F.unix_date("week") - F.col("earlier.day")) / (F.col("later.day") - F.col("earlier.day"))
     between = F.col("earlier.value") + (F.col("later.value") - F.col("earlier.value")) * part
     both = F.col("earlier").isNotNull() & F.col("later").isNotNull()
-    estimate = F.when(both, between).otherwise(F.coalesce("earlier.value", "later.value"))
-    value = F.when(F.col("value").isNotNull(), F.col("value")).otherwise(estimate)
-    status = F.when(F.col("value").isNotNull(), "reported").when(value.isNotNull(), "estimated").otherwise("unknown")
-    return rows.select("hospital_pk", "collection_week", "measure", value.alias("value"), status.alias("status"))
+    value = F.coalesce(reported, F.when(both, between).otherwise(F.coalesce("earlier.value", "later.value")))
+    status = F.when(reported.isNotNull(), "reported").when(value.isNotNull(), "estimated").otherwise("unknown")
+    return rows.select("hospital_pk", F.col("week").alias("collection_week"), "measure", value.alias("value"), status.alias("status"))
