@@ -1,9 +1,9 @@
 """Readings far outside a subject's own recent range, exactly and without one task per subject.
 
-The range before a reading consists of whole days and of a part of the first and
-the last day. Whole days come from daily sums. The parts are summed within single
-days: readings that leave the range on a day are moved to it, so a subject with a
-large share of all readings is spread over as many tasks as it has days.
+Time is cut into stretches of twice the range. A stretch also gets the rows of the
+range before it, so every row meets there all that it is compared with, and a subject
+with a large share of all rows is spread over as many tasks as it has stretches. All
+measures of a row travel together, and only once or twice.
 """
 
 from __future__ import annotations
@@ -12,38 +12,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-_SUMS = ("n", "sum", "squares")
 
 
-def outliers(readings: DataFrame, keys: list[str], days: int, least: int, deviations: int) -> DataFrame:
+def outliers(rows: DataFrame, key: str, time: str, measures: dict[str, Column], days: int, least: int, deviations: int) -> DataFrame:
     """Readings more than ``deviations`` standard deviations from the mean of the ``days`` before them.
 
-    ``readings`` has the ``keys``, ``time`` (microseconds) and ``value`` (a whole
-    number), both non-NULL; other columns are kept. Readings of the same time are no
-    part of each other's range, which must hold ``least`` readings. Adds ``n`` and ``sum`` of the range.
+    ``measures`` gives whole numbers over ``rows``, whose ``key`` and ``time`` (a
+    timestamp) are non-NULL. Repeated rows count once. Readings of the same time are no
+    part of each other's range, which must hold ``least`` readings. One row per reading
+    found: the columns of ``rows``, ``measure``, ``value``, and ``n`` and ``sum`` of its range.
     """
-    day = F.floor((F.col("time") - F.pmod("time", F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int")
-    rows = readings.withColumn("_day", day)
-    parts = {"n": F.lit(1).cast("bigint"), "sum": F.col("value"), "squares": (F.col("value").cast("decimal(20,0)") * F.col("value").cast("decimal(20,0)")).cast("decimal(38,0)")}
-    daily = rows.groupBy(*keys, "_day").agg(*[F.sum(v).alias(k) for k, v in parts.items()])
-    whole = Window.partitionBy(*keys).orderBy("_day").rangeBetween(1 - days, -1)
-    daily = daily.select(*keys, "_day", *[F.sum(k).over(whole).alias(f"_whole_{k}") for k in _SUMS])
-
-    leaving = rows.select(*keys, (F.col("time") + days * MICROS_PER_DAY).alias("time"), "value", (F.col("_day") + days).alias("_day"), F.lit(True).alias("_left"))
-    both = rows.withColumn("_left", F.lit(False)).unionByName(leaving, allowMissingColumns=True)
-    this_day = Window.partitionBy(*keys, "_day")
-    before = this_day.orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-
-    def partly(value: Column) -> Column:
-        """What came on this day, and what has not yet left the range."""
-        signed, left = F.when(F.col("_left"), -value).otherwise(value), F.when(F.col("_left"), value)
-        return F.coalesce(F.sum(signed).over(before), F.lit(0)) + F.coalesce(F.sum(left).over(this_day), F.lit(0))
-
-    summed = both.select("*", *[partly(v).alias(f"_part_{k}") for k, v in parts.items()]).where("NOT _left")
-    found = summed.join(daily, [*keys, "_day"])
-    found = found.withColumns({k: F.col(f"_part_{k}") + F.coalesce(f"_whole_{k}", F.lit(0)) for k in _SUMS}).where(F.col("n") >= least)
-    whole_number = lambda c: F.col(c).cast("decimal(19,0)")
-    apart = (whole_number("n") * whole_number("value") - whole_number("sum")).cast("decimal(19,0)")
-    spread = whole_number("n") * F.col("squares").cast("decimal(19,0)") - whole_number("sum") * whole_number("sum")
-    far = found.where(apart * apart > spread * deviations**2)
-    return far.select(*readings.columns, "n", "sum")
+    span = days * MICROS_PER_DAY
+    into = F.pmod(F.col("_time"), F.lit(2 * span))
+    start = F.col("_time") - into
+    starts = F.when(into < span, F.array(start)).otherwise(F.array(start, start + 2 * span))
+    dealt = rows.withColumn("_time", F.unix_micros(time)).withColumn("_from", F.explode(starts)).repartition(key, "_from")
+
+    stretch = Window.partitionBy(key, "_from")
+    whole, others = F.struct(*rows.columns), [c for c in rows.columns if c not in (key, time)]
+    dealt = dealt.withColumn("_copy", whole.eqNullSafe(F.lag(whole).over(stretch.orderBy("_time", *others)))).where("NOT _copy")
+
+    earlier = stretch.orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    left = stretch.orderBy("_time").rangeBetween(Window.unboundedPreceding, -span - 1)
+
+    def in_range(total: Column) -> Column:
+        return F.coalesce(total.over(earlier), F.lit(0)) - F.coalesce(total.over(left), F.lit(0))
+
+    dealt = dealt.withColumns({f"_{m}": value for m, value in measures.items()})
+    exact = lambda c, digits: c.cast(f"decimal({digits},0)")
+    each = []
+    for m in measures:
+        value = F.col(f"_{m}")
+        totals = {"n": F.count(value), "sum": F.sum(value), "squares": F.sum(exact(value, 19) * exact(value, 19))}
+        each.append(F.struct(F.lit(m).alias("measure"), value.alias("value"), *[in_range(total).alias(k) for k, total in totals.items()]))
+    found = dealt.withColumn("_each", F.array(*each)).where(F.col("_from") == start).select(*rows.columns, F.inline("_each"))
+    found = found.where((F.col("n") >= least) & F.col("value").isNotNull())
+
+    n, total = F.col("n"), exact(F.col("sum"), 19)
+    apart = exact(exact(n, 10) * F.col("value") - total, 19)
+    spread = exact(n, 10) * exact(F.col("squares"), 28) - total * total
+    return found.where(apart * apart > spread * deviations**2).drop("squares")
