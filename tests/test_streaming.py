@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from wardline.operators.sessions import sessionize
 from wardline.sources import LAKE_SCHEMA, ingest_lake, lake_scan, stream_files
 from wardline.streaming import jobs as sj
@@ -331,3 +332,14 @@ def test_any_message_can_be_decoded(spark):
     got = decoded_events(messages).select("kafka_offset", "subject_id", "device_id", "event_time").collect()
     assert sorted(map(tuple, got)) == [(0, "a", None, None), (3, "b", None, None), (4, "c", None, None)]
     assert {r.kafka_offset for r in undecodable(messages).collect()} == {1, 2, 5, 6}
+
+
+@pytest.mark.parametrize("reduce, schema", [(sj.hourly_partials, LAKE_SCHEMA)])
+def test_partials_are_read_without_joining_them_by_batch(spark, tmp_path, reduce, schema):
+    """One micro-batch may hold most rows; a join by its number would bring them all to one task."""
+    parts = str(tmp_path / "parts")
+    for _ in range(2):
+        reduce(spark.createDataFrame([], schema)).write.parquet(sj._attempt_path(parts, 0))
+    batches = sj.read_batches(spark, parts)
+    assert len({f.split("/attempt=")[1].split("/")[0] for f in batches.inputFiles()}) == 1
+    assert "Join" not in plan_text(sj.newest_attempts(batches))
