@@ -334,7 +334,7 @@ def test_any_message_can_be_decoded(spark):
     assert {r.kafka_offset for r in undecodable(messages).collect()} == {1, 2, 5, 6}
 
 
-@pytest.mark.parametrize("reduce, schema", [(sj.hourly_partials, LAKE_SCHEMA)])
+@pytest.mark.parametrize("reduce, schema", [(sj.hourly_partials, LAKE_SCHEMA), (sj.first_copies, sj.MESSAGE_SCHEMA)])
 def test_partials_are_read_without_joining_them_by_batch(spark, tmp_path, reduce, schema):
     """One micro-batch may hold most rows; a join by its number would bring them all to one task."""
     parts = str(tmp_path / "parts")
