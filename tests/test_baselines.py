@@ -22,13 +22,13 @@ def test_outliers_equal_a_comparison_of_all_readings_and_are_shuffled_once(spark
     ]
     readings = spark.createDataFrame(rows + rows[::7], "who string, at timestamp, x int, y int")
     found = outliers(readings, "who", "at", {m: F.col(m).cast("bigint") * 10 for m in ("x", "y")}, 5, 4, 2)
-    expected = set()
+    expected = []
     for who, at, *values in set(rows):
         for i, (m, value) in enumerate(zip("xy", values)):
             near = [10 * r[2 + i] for r in set(rows) if r[0] == who and at - 5 * DAY <= r[1] < at and r[2 + i] is not None]
             n, total, squares = len(near), sum(near), sum(v * v for v in near)
             if value is not None and n >= 4 and (n * 10 * value - total) ** 2 > 4 * (n * squares - total**2):
-                expected.add((who, at.replace(tzinfo=None), m, 10 * value, n, total))
+                expected.append((who, at.replace(tzinfo=None), m, 10 * value, n, total))
     got = [(r.who, r.at, r.measure, r.value, r.n, r.sum) for r in found.withColumn("at", F.col("at").cast("timestamp_ntz")).collect()]
-    assert expected and len(got) == len(expected) and set(got) == expected
+    assert expected and sorted(got) == sorted(expected)
     assert plan_text(found).split("\n\n")[0].count("Exchange") == 1
