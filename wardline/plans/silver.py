@@ -141,7 +141,7 @@ def healthcare_admissions(raw_admissions: DataFrame, silver_patients: DataFrame)
     )
     joined = valid.join(people, ["_name_key", "_age", "_gender"], "inner")
     return joined.select(
-        position_key("admission", F.col("patient_key")).alias("admission_key"),
+        position_key(F.col("patient_key")).alias("admission_key"),
         "patient_key",
         "medical_condition",
         "admission_date",
@@ -176,7 +176,7 @@ def hospital_capacity(raw_capacity: DataFrame) -> DataFrame:
     """
     raw = with_position(raw_capacity)
     return raw.where(F.col("_hospital_pk").isNotNull()).select(
-        position_key("capacity").alias("capacity_key"),
+        position_key().alias("capacity_key"),
         F.col("_hospital_pk").alias("hospital_pk"),
         parse_ymd_date(raw["collection_week"]).alias("collection_week"),
         clean_upper(raw["state"]).alias("state"),
@@ -229,4 +229,4 @@ def vitals_sign(raw_vitals: DataFrame) -> DataFrame:
     The device's alert flag is carried (NULL as false), not recomputed.
     """
     raw = with_position(raw_vitals)
-    return raw.select(position_key("vitals").alias("vital_key"), *vitals_columns(raw))
+    return raw.select(position_key().alias("vital_key"), *vitals_columns(raw))
