@@ -12,6 +12,7 @@ from wardline.plans import admission_reports as adm
 from wardline.plans import jobs
 from wardline.plans.refresh import latest_run, refresh_warehouse
 from wardline.plans.warehouse import Warehouse
+from wardline.streaming.jobs import first_copies, merge_first_copies
 
 TABLES = [
     "patients", "healthcare_admissions", "vitals_sign", "dim_hospital", "dim_date", "fact_admissions", "fact_hospital_capacity",
@@ -38,6 +39,20 @@ def test_plans_stay_in_the_jvm_and_never_pair_rows(spark, name):
     assert not any(n in text for n in PAIR_NODES)
 
 
+def _compares_after_dealing_out(df) -> bool:
+    above, below = df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning", 1)
+    return "Aggregate" in above and "Aggregate" not in below and "Exchange" not in below
+
+
+def test_copies_of_messages_are_compared_in_even_shares_not_whole_files(spark):
+    messages = spark.read.parquet(os.path.join(data_root(), "sf0.001", "vitals_messages.parquet"))
+    partials = first_copies(messages)
+    assert _compares_after_dealing_out(partials)
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/first-copies-plan"
+    partials.write.parquet(path)
+    assert _compares_after_dealing_out(merge_first_copies(spark.read.parquet(path)))
+
+
 def test_report_scan_reads_only_needed_columns(spark):
     text = plan_text(jobs.insurance_mix(spark, os.path.join(data_root(), "sf0.001")))
     reads = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "billing_amount" in line]
