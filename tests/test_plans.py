@@ -44,6 +44,10 @@ def _compares_after_dealing_out(df) -> bool:
     return "Aggregate" in above and "Aggregate" not in below and "Exchange" not in below
 
 
+def test_copies_of_lake_rows_are_compared_in_even_shares_not_whole_files(spark):
+    assert _compares_after_dealing_out(jobs.vitals_redelivery_dedup(spark, os.path.join(data_root(), "sf0.001")))
+
+
 def test_copies_of_messages_are_compared_in_even_shares_not_whole_files(spark):
     messages = spark.read.parquet(os.path.join(data_root(), "sf0.001", "vitals_messages.parquet"))
     partials = first_copies(messages)

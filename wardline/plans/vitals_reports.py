@@ -105,8 +105,13 @@ def vitals_out_of_range_readings(lake: DataFrame) -> DataFrame:
 
 
 def vitals_redelivery_dedup(lake: DataFrame) -> DataFrame:
-    """One row per distinct lake row (all columns equal, NULLs equal)."""
-    return lake.distinct()
+    """One row per distinct lake row (all columns equal, NULLs equal).
+
+    Most rows are distinct, so comparing those of one file first would only fill
+    memory with them. Copies meet by all columns but the temperature, whose
+    spellings of zero are equal only to ``distinct``.
+    """
+    return lake.repartition(*[c for c in lake.columns if c != "body_temperature"]).distinct()
 
 
 def vitals_lateness_profile(decoded: DataFrame) -> DataFrame:
