@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_root
 from wardline.plans import admission_reports as adm
-from wardline.plans import jobs
+from wardline.plans import jobs, refresh
 from wardline.plans.refresh import latest_run, refresh_warehouse
 from wardline.plans.warehouse import Warehouse
 from wardline.streaming.jobs import first_copies, merge_first_copies
@@ -78,6 +78,15 @@ def test_saved_fact_is_pruned_to_the_range_months(spark):
     assert df.collect() == built.collect()
 
 
+def test_refresh_joins_facts_with_saved_dimensions(spark, monkeypatch):
+    plans, save = {}, refresh.save
+    monkeypatch.setattr(refresh, "save", lambda df, path, name, **kw: (plans.update({name: plan_text(df)}), save(df, path, name, **kw)))
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/refresh-in-turn"
+    refresh_warehouse(spark, os.path.join(data_root(), "sf0.001"), root, dt.date(2026, 1, 1))
+    for fact in ("fact_admissions", "fact_hospital_capacity"):
+        assert "gold/dim_hospital" in plans[fact] and "Aggregate" not in plans[fact]
+
+
 def test_refresh_checks_pass_and_second_run_keeps_counts(spark):
     src = os.path.join(data_root(), "sf0.001")
     root = f"{spark.conf.get('spark.checkpoint.dir')}/refresh-twice"

@@ -24,6 +24,7 @@ from wardline.operators.quality import run_checks
 from wardline.plans.checks import DIMENSION_CHECKS, FACT_CHECKS, SILVER_CHECKS
 from wardline.plans.warehouse import GOLD_TABLES, RAW_TABLES, SILVER_TABLES, Warehouse, all_checks_passed
 from wardline.sources import clustered_write, ingest_lake, load_seed, partitioned_write, seed_path, table_path
+from wardline.sources.lake import COMPRESSION
 from wardline.sources.tables import complete_versions, folders, new_version
 
 # How each saved table is laid out: (partition column or None, sort keys).
@@ -57,14 +58,17 @@ def _write_all(writes) -> None:
             f.result()
 
 
-def save(df: DataFrame, path: str, name: str, partition: str | None = None) -> None:
-    """Write a table in its layout, or partitioned by ``partition`` instead."""
+def save(df: DataFrame, path: str, name: str, partition: str | None = None, placed: bool = False) -> None:
+    """Write a table in its layout, or partitioned by ``partition`` instead.
+
+    ``placed`` says that its rows come from a saved table with the same partition column.
+    """
     part, keys = LAYOUT[name]
     part = partition or part
     if part == "admission_month":
         df = df.withColumn("admission_month", month_start("admission_date"))
     if part:
-        partitioned_write(df, path, part, keys)
+        partitioned_write(df, path, part, keys, placed=placed)
     else:
         clustered_write(df, path, keys)
 
@@ -92,7 +96,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
         # Silver reads the extract itself: its row keys come from positions in
         # the extract, so refreshing the same extract gives the same keys.
         tables[name] = load_seed(spark, seed_path(spark, source_dir, name), kind)
-    _write_all([lambda n=n: tables[n].write.parquet(f"{run}/bronze/{n}") for n in RAW_TABLES])
+    _write_all([lambda n=n: tables[n].write.parquet(f"{run}/bronze/{n}", compression=COMPRESSION) for n in RAW_TABLES])
     tables["raw_vitals_sign"] = ingest_lake(
         spark, table_path(source_dir, "raw_vitals_sign"), f"{root}/bronze/raw_vitals_sign", f"{root}/_checkpoints/ingest"
     )
@@ -108,12 +112,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
             saved={n: tables[n] for n in SILVER_TABLES + GOLD_TABLES if n in tables},
         )
 
-    # Each layer is read back once after it is written; later layers and the
-    # checks use those frames, so no table is recomputed or listed again.
-    for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+    # Each step is read back once after it is written; later steps and the
+    # checks use those frames, so no table is recomputed or listed again. Facts
+    # come after the dimensions, whose size then tells Spark how to join them.
+    dimensions = [n for n in GOLD_TABLES if n in DIMENSION_CHECKS]
+    facts = [n for n in GOLD_TABLES if n in FACT_CHECKS]
+    for layer, names in (("silver", SILVER_TABLES), ("gold", dimensions), ("gold", facts)):
         w = build()
         frames = {n: w.table(n) for n in names}
-        _write_all([lambda n=n: save(frames[n], f"{run}/{layer}/{n}", n) for n in names])
+        _write_all([lambda n=n: save(frames[n], f"{run}/{layer}/{n}", n, placed=n == "fact_vital_signs") for n in names])
         for name in names:
             tables[name] = spark.read.parquet(f"{run}/{layer}/{name}")
 
@@ -162,7 +169,7 @@ def save_table(root: str, name: str, df: DataFrame, partition: str | None = None
     if name in LAYOUT:
         save(df, f"{version}/rows", name, partition)
     else:
-        df.write.parquet(f"{version}/rows")
+        df.write.parquet(f"{version}/rows", compression=COMPRESSION)
     rows = spark.read.schema(df.schema).parquet(f"{version}/rows").select(*df.columns)
     checks = (SILVER_CHECKS | DIMENSION_CHECKS | FACT_CHECKS).get(name)
     if checks:

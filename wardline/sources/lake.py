@@ -25,6 +25,8 @@ LAKE_EVENT_FIELDS = [
 ]
 LAKE_SCHEMA = T.StructType(LAKE_EVENT_FIELDS + [T.StructField("event_date", T.StringType())])
 EVENT_COLUMNS = [f.name for f in LAKE_EVENT_FIELDS]
+#: Of saved tables; a quarter to a third smaller than Spark's default.
+COMPRESSION = "zstd"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -58,6 +60,7 @@ def ingest_lake(spark: SparkSession, lake: str, bronze: str, checkpoint: str) ->
     q = (
         events.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
+        .option("compression", COMPRESSION)
         .outputMode("append")
         .trigger(availableNow=True)
         .start(bronze)
@@ -66,18 +69,23 @@ def ingest_lake(spark: SparkSession, lake: str, bronze: str, checkpoint: str) ->
     return spark.read.schema(T.StructType(LAKE_EVENT_FIELDS)).parquet(bronze)
 
 
-def partitioned_write(df: DataFrame, path: str, date_col: str, cluster_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+def partitioned_write(
+    df: DataFrame, path: str, date_col: str, cluster_by: list[str] | None = None, mode: str = "errorifexists", placed: bool = False
+) -> None:
     """Write ``df`` partitioned by ``date_col``, rows clustered within each file.
 
     The rebalance hint shuffles rows by the partition column so each date is
     written by few tasks, while adaptive execution splits a date too large
     for one task (a hot day) and merges small ones. Rows are then sorted by
     the cluster keys so Parquet statistics skip row groups on those keys.
+    Rows that are ``placed`` come from a table written this way and are not
+    shuffled again: each task already reads few dates.
     """
-    out = df.hint("rebalance", date_col).sortWithinPartitions(date_col, *(cluster_by or []))
-    out.write.mode(mode).partitionBy(date_col).parquet(path)
+    rows = df if placed else df.hint("rebalance", date_col)
+    out = rows.sortWithinPartitions(date_col, *(cluster_by or []))
+    out.write.mode(mode).partitionBy(date_col).parquet(path, compression=COMPRESSION)
 
 
 def clustered_write(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted on ``keys``."""
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path, compression=COMPRESSION)
