@@ -64,6 +64,14 @@ def test_a_saved_table_is_checked_and_replaced_by_the_next_save(spark, source_di
     assert spark.read.parquet(f"{latest_table(spark, root, 'raw_healthcare_admissions')}/rows").count() == 2
 
 
+@pytest.mark.parametrize("job", ["warehouse_reconciliation"])
+def test_facts_are_built_from_the_admissions_just_saved(spark, source_dir, root, monkeypatch, job):
+    plans, save = {}, jobs.save_table
+    monkeypatch.setattr(jobs, "save_table", lambda to, name, df: (plans.update({name: plan_text(df)}), save(to, name, df))[1])
+    getattr(jobs, job)(spark, source_dir(raw_healthcare_admissions=[admission(date_of_admission="2021-02-03")])).collect()
+    assert "tables/healthcare_admissions/" in plans["fact_admissions"] and "raw_healthcare_admissions" not in plans["fact_admissions"]
+
+
 def test_empty_tables_are_saved_with_their_columns(spark, source_dir):
     root = source_dir()
     for name in ("silver_patients", "silver_vitals_sign", "dim_hospital", "fact_admissions", "fact_vital_signs"):

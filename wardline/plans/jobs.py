@@ -101,6 +101,13 @@ def _saved(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return save_table(_target(spark), name, warehouse(spark, source_dir).table(name))
 
 
+def _save_in_turn(spark: SparkSession, w: Warehouse, names: list[str]) -> Warehouse:
+    """Save tables one after another, each built from those saved before it, so that no join is done twice."""
+    for name in names:
+        w = w.with_saved({name: save_table(_target(spark), name, w.table(name))})
+    return w
+
+
 def _lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_scan(spark, table_path(source_dir, "raw_vitals_sign"))
 
@@ -428,9 +435,8 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare raw tables, silver and gold; the results and whether all passed are saved."""
     w = warehouse(spark, source_dir)
     names = ["healthcare_admissions", "hospital_capacity", "dim_date", "dim_hospital", "fact_admissions", "fact_hospital_capacity", "fact_vital_signs"]
-    tables = {name: save_table(_target(spark), name, w.table(name)) for name in names}
-    saved = Warehouse(spark, w.raw_admissions, w.raw_capacity, w.raw_placekey, w.raw_vitals, w.as_of, tables)
-    checks = reconciliation.warehouse_reconciliation(saved, w.raw_admissions, admissions_rejects(spark, source_dir), w.raw_vitals)
+    built = _save_in_turn(spark, w, names)
+    checks = reconciliation.warehouse_reconciliation(built, w.raw_admissions, admissions_rejects(spark, source_dir), w.raw_vitals)
     report = save_table(_target(spark), "reconciliation", checks)
     save_table(_target(spark), "reconciliation_status", all_checks_passed(report))
     return report

@@ -77,6 +77,12 @@ class Warehouse:
                 saved[n] = f"{run}/{layer}/{n}"
         return cls(spark, None, None, None, None, as_of, saved)
 
+    def with_saved(self, tables: dict[str, DataFrame]) -> "Warehouse":
+        """The same warehouse, in which ``tables`` exist already and the others follow from them."""
+        return Warehouse(
+            self.spark, self.raw_admissions, self.raw_capacity, self.raw_placekey, self.raw_vitals, self.as_of, self._saved | tables
+        )
+
     def _get(self, name: str, build) -> DataFrame:
         saved = self._saved.get(name)
         if saved is None:
