@@ -64,7 +64,7 @@ def test_a_saved_table_is_checked_and_replaced_by_the_next_save(spark, source_di
     assert spark.read.parquet(f"{latest_table(spark, root, 'raw_healthcare_admissions')}/rows").count() == 2
 
 
-@pytest.mark.parametrize("job", ["warehouse_reconciliation"])
+@pytest.mark.parametrize("job", ["warehouse_reconciliation", "purge_lapsed_patients"])
 def test_facts_are_built_from_the_admissions_just_saved(spark, source_dir, root, monkeypatch, job):
     plans, save = {}, jobs.save_table
     monkeypatch.setattr(jobs, "save_table", lambda to, name, df: (plans.update({name: plan_text(df)}), save(to, name, df))[1])

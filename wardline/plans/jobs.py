@@ -27,6 +27,7 @@ from wardline.plans.settings import admissions_window, forecast_window, retained
 from wardline.plans.silver import DEFAULT_DATE
 from wardline.plans.warehouse import Warehouse, all_checks_passed
 from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
+from wardline.sources.tables import saved
 from wardline.streaming.codec import decoded_events, undecodable
 
 
@@ -504,7 +505,12 @@ def purge_lapsed_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     w, root = warehouse(spark, source_dir), _target(spark)
     old = [(name, path) for name in retention.PERSONAL_TABLES for path in saved_copies(spark, root, name)]
     tables = {name: w.raw_admissions if name.startswith("raw_") else w.table(name) for name in retention.PERSONAL_TABLES}
-    kept = retention.without_lapsed(tables, retained_from(spark))
-    kept = {name: save_table(root, name, rows) for name, rows in kept.items()}
+    remaining = retention.without_lapsed(tables, retained_from(spark))
+    kept = {name: save_table(root, name, remaining[name]) for name in ("raw_healthcare_admissions", "patients")}
+    # Admissions only join patients that stay, so their tables need no search for lapsed ones.
+    others = [name for name in retention.PERSONAL_TABLES if name not in kept]
+    built = w.with_saved({"patients": kept["patients"], "dim_hospital": saved(w.dim_hospital, "hospitals")})
+    built = _save_in_turn(spark, built, others)
+    kept |= {name: built.table(name) for name in others}
     save_table(root, "copies_to_delete", spark.createDataFrame(old, "table_name string, path string"))
     return retention.removal_report(tables, kept)
