@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType
 
 from wardline.llm.words import NOT_SPACE, Block, find_words, mixed, per_text, span_hashes, text_blocks, windows, word_bounds
 from wardline.operators.components import components
+from wardline.operators.prefilter import likely_in
 from wardline.sources.tables import saved
 
 SHINGLE_WORDS = 5
@@ -203,14 +204,18 @@ def _links_between(members: pa.Table, least: float) -> pa.Table:
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def _groups(rows: DataFrame, least: float) -> DataFrame:
-    """``id, root`` for the rows ``row, text, bytes, signature`` (distinct texts) that are linked to a smaller row."""
+def _groups(distinct: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """``id, root`` for distinct texts (``row, bytes, signature``) that are linked to a smaller row.
+
+    The texts themselves are looked up in ``rows`` (``row, text, signature``).
+    """
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND_SLOTS * i + 1, 2 * BAND_SLOTS)) for i in range(BANDS)]
-    bands = rows.select("row", "bytes", F.explode(F.array(*keys)).alias("band"))
+    bands = distinct.select("row", "bytes", F.explode(F.array(*keys)).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).where("n > 1")
     members = saved(bands.drop("bytes").join(shared, "band"), "bands")
     company = members.groupBy("row").agg(F.sum("n").alias("company"))
-    texts = saved(rows.drop("bytes").join(company, "row"), "candidates")
+    # most texts share no band with another one and stay where they are
+    texts = saved(likely_in(rows, company, "row").join(company, "row"), "candidates")
     none = texts.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
     links, groups = none, none.toDF("id", "root")
 
@@ -264,14 +269,13 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     docs = docs.drop("group_id", "first_of_group")
     signed = docs.withColumn("_signed", per_text(_signatures, "digest: binary, signature: binary")("text"))
     rows = saved(signed.withColumn("_row", F.monotonically_increasing_id()), "signatures")
-    copies = rows.where("_signed.digest is not null").groupBy("_signed.digest").agg(F.min("_row").alias("row"))
-    copies = saved(copies, "copies")
-    # text sizes are taken before the join, which then moves no texts for them
-    sized = rows.select(F.col("_row").alias("row"), "text", F.octet_length("text").alias("bytes"), "_signed.signature")
-    distinct = sized.join(copies.select("row"), "row", "left_semi")
-    groups = _groups(distinct, least)
-
-    ids = rows.select("_row", "doc_id", "_signed.digest").join(copies, "digest", "left")
+    texts = rows.select(F.col("_row").alias("row"), "text", "_signed.signature")
+    own = F.struct(F.col("_row").alias("row"), F.octet_length("text").alias("bytes"), "_signed.signature")
+    first = rows.where("_signed.digest is not null").groupBy("_signed.digest").agg(F.min(own).alias("first"))
+    distinct = saved(first.select("digest", "first.*"), "distinct")
+    groups = _groups(distinct, texts, least)
+
+    ids = rows.select("_row", "doc_id", "_signed.digest").join(distinct.select("digest", "row"), "digest", "left")
     ids = ids.join(groups.withColumnRenamed("id", "row"), "row", "left").select("_row", "doc_id", F.coalesce("root", "row", "_row").alias("root"))
     ids = saved(ids, "groups")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("_row").alias("row"))
