@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import weakref
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import SCHEMA, odd_texts, prose
-from wardline.llm import bpe, tokens
+from wardline.llm import bpe, tokens, worker
 from wardline.llm.queries import tokenizer_file
 from wardline.llm.words import text_blocks
 
@@ -82,3 +84,14 @@ def test_decoding_of_any_ids(spark, byte_tokenizer):
     got = {r.row: r.decoded for r in bpe.decode_ids(frame, byte_tokenizer).collect()}
     expected = Tokenizer.from_file(byte_tokenizer).decode_batch(lists, skip_special_tokens=False)
     assert [got[i] for i in range(500)] == expected and got[-1] == "" and got[-2] == "a"
+
+
+def test_tokenizers_are_kept_for_one_stage_only(monkeypatch, byte_tokenizer):
+    stage = SimpleNamespace(stageId=lambda: 1)
+    monkeypatch.setattr(worker.TaskContext, "get", lambda: stage)
+    first = weakref.ref(tokens.encoder(byte_tokenizer))
+    list(text_blocks(pa.array(["next task"])))
+    assert tokens.encoder(byte_tokenizer) is first()
+    stage.stageId = lambda: 2
+    list(text_blocks(pa.array(["next stage"])))
+    assert first() is None

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 
 from wardline.llm.tokens import Memory, gathered, ids_by_text
 from wardline.llm.words import Block, per_text
+from wardline.llm.worker import kept_for_stage
 
 #: Longer words are merged with a heap, since each scan of an array takes time in proportion to its length.
 SHORT_WORD = 128
@@ -229,7 +230,7 @@ class BytePairs:
         return [data[a:b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def byte_pairs(path: str) -> BytePairs:
     """The worker's vocabulary of a tokenizer file, which every node holds at ``path``."""
     return BytePairs(path)

@@ -103,7 +103,7 @@ def find_benchmark_passages(
     for i in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == i).collect()  # about ``shard_bytes``
         prepared = spark.sparkContext.broadcast(item_passages([tuple(r) for r in rows], passage))
-        out = out.withColumn(f"_found_{i}", per_text(lambda block, p=prepared: _match(block, p.value), _FIELDS)(text))
+        out = out.withColumn(f"_found_{i}", per_text(lambda block, p=prepared: _match(block, p.value), _FIELDS, once=True)(text))
         if i + 1 < shards:  # so that a task holds one automaton at a time
             path = workspace(spark, "decontamination")
             out.write.parquet(path)

@@ -11,13 +11,13 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.spans import merged_spans, replace_spans, with_text
+from wardline.llm.worker import kept_for_stage
 
 #: Shapes in the order in which spans with the same start are listed, and the least characters of the given group.
 SHAPES = {
@@ -60,7 +60,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _FIELDS = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _vocabulary(ranks: str):
     import tiktoken
 

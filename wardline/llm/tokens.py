@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
 from wardline.llm.words import ALPHANUMERIC, Block, byte_class, byte_hashes
+from wardline.llm.worker import kept_for_stage
 
 #: Pieces whose ids a Python worker remembers, in about 35 bytes each.
 REMEMBERED = 1_500_000
@@ -143,7 +143,7 @@ class Encoder:
         return ids_by_text(block, start, *self._memory.ids(block, start, np.append(start[1:], len(block.data))))
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file, which every node holds at ``path``."""
     return Encoder(path)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.llm.worker import forget_earlier_stages
+
 BLOCK_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -102,8 +104,9 @@ def byte_hashes(block: Block, start: np.ndarray, end: np.ndarray, fold: bool = F
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Consecutive texts in blocks of about ``limit`` bytes; null texts are empty.
 
-    Memory that Arrow keeps of earlier batches goes back to the system first.
+    Memory that is left of earlier stages, and what Arrow keeps of earlier batches, goes back to the system first.
     """
+    forget_earlier_stages()
     pa.default_memory_pool().release_unused()
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -168,10 +171,11 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.union1d(order[:-1][same], later), later
 
 
-def per_text(compute: Callable[[Block], dict[str, object]], schema: str) -> Callable[[str], Column]:
+def per_text(compute: Callable[[Block], dict[str, object]], schema: str, once: bool = False) -> Callable[[str], Column]:
     """A column function that gives each text a struct of ``schema``.
 
     ``compute`` takes a block and returns one array (NumPy or Arrow) per field.
+    With ``once``, Spark does not compute it a second time for a filter on the result.
     """
 
     def run(texts: pa.Array) -> pa.Array:
@@ -181,4 +185,5 @@ def per_text(compute: Callable[[Block], dict[str, object]], schema: str) -> Call
             parts.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(run, f"struct<{schema}>")
+    found = F.arrow_udf(run, f"struct<{schema}>")
+    return found.asNondeterministic() if once else found
