@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,3 +33,11 @@ def test_outliers_equal_a_comparison_of_all_readings_and_are_shuffled_once(spark
     got = [(r.who, r.at, r.measure, r.value, r.n, r.sum) for r in found.withColumn("at", F.col("at").cast("timestamp_ntz")).collect()]
     assert expected and sorted(got) == sorted(expected)
     assert plan_text(found).split("\n\n")[0].count("Exchange") == 1
+
+
+def test_tasks_sort_each_reading_without_a_second_copy_of_it(spark):
+    readings = spark.createDataFrame([], "who string, at timestamp, x int, y int, note string")
+    text = plan_text(outliers(readings, "who", "at", {"x": F.col("x").cast("bigint")}, 5, 4, 2))
+    held = re.findall(r"\) Sort\s*\nInput \[(\d+)\]", text)
+    assert held == [str(len(readings.columns) + 1)]  # and the stretch of time
+    assert "Window" in text and "lag(" not in text

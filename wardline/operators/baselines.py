vitals_anomaly_alerts: sort each reading without a second copy of it

Symptom: On large tables, tasks that compare readings with their last 30 days spill to disk.
Evidence: To find repeated rows, every row was sorted with a copy of all its columns, and the rows of a whole stretch of time were held in memory twice. 40 million events (427 MB), local[8] with a 4 GB heap: 13,707 MB spilled from memory, 2,750 MB of it on disk.
Fix: Repeated rows are dropped in groups of equal rows, which needs no copy and holds one group at a time. The event time travels once instead of twice.
Effect: at 1 GB of input CPU 1557 -> 1427 s, shuffle 3.10 -> 2.75 GB, spill 0.56 -> 0.05 GB, read 1.72 -> 1.72 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 7135 -> 7044 s, shuffle 18.57 -> 16.43 GB, spill 7.11 -> 3.00 GB, read 10.36 -> 10.36 GB, longest task 263 -> 231 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1437 -> 1373 s, shuffle 4.13 -> 2.68 GB, spill 1.56 -> 0.61 GB, read 2.00 -> 1.69 GB, longest task 70 -> 64 s, peak JVM execution memory of a task 1208 -> 671 MB.

@@ -4,6 +4,9 @@ Time is cut into stretches of twice the range. A stretch also gets the rows of t
 range before it, so every row meets there all that it is compared with, and a subject
 with a large share of all rows is spread over as many tasks as it has stretches. All
 measures of a row travel together, and only once or twice.
+
+A task sorts its rows once. Copies are then dropped in groups of equal rows, so only the
+running totals need the rows of a whole stretch in memory, and only their measures.
 """
 
 from __future__ import annotations
@@ -26,14 +29,15 @@ def outliers(rows: DataFrame, key: str, time: str, measures: dict[str, Column],
     into = F.pmod(F.col("_time"), F.lit(2 * span))
     start = F.col("_time") - into
     starts = F.when(into < span, F.array(start)).otherwise(F.array(start, start + 2 * span))
-    dealt = rows.withColumn("_time", F.unix_micros(time)).withColumn("_from", F.explode(starts)).repartition(key, "_from")
+    others = [c for c in rows.columns if c not in (key, time)]
+    dealt = rows.select(key, F.unix_micros(time).alias("_time"), *others).withColumn("_from", F.explode(starts)).repartition(key, "_from")
 
-    stretch = Window.partitionBy(key, "_from")
-    whole, others = F.struct(*rows.columns), [c for c in rows.columns if c not in (key, time)]
-    dealt = dealt.withColumn("_copy", whole.eqNullSafe(F.lag(whole).over(stretch.orderBy("_time", *others)))).where("NOT _copy")
+    equal = Window.partitionBy(key, "_from", "_time", *others).orderBy("_time")
+    dealt = dealt.withColumn("_copy", F.row_number().over(equal)).where("_copy = 1")
 
-    earlier = stretch.orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
-    left = stretch.orderBy("_time").rangeBetween(Window.unboundedPreceding, -span - 1)
+    stretch = Window.partitionBy(key, "_from").orderBy("_time")
+    earlier = stretch.rangeBetween(Window.unboundedPreceding, -1)
+    left = stretch.rangeBetween(Window.unboundedPreceding, -span - 1)
 
     def in_range(total: Column) -> Column:
         return F.coalesce(total.over(earlier), F.lit(0)) - F.coalesce(total.over(left), F.lit(0))
@@ -45,7 +49,8 @@ def outliers(rows: DataFrame, key: str, time: str, measures: dict[str, Column],
         value = F.col(f"_{m}")
         totals = {"n": F.count(value), "sum": F.sum(value), "squares": F.sum(exact(value, 19) * exact(value, 19))}
         each.append(F.struct(F.lit(m).alias("measure"), value.alias("value"), *[in_range(total).alias(k) for k, total in totals.items()]))
-    found = dealt.withColumn("_each", F.array(*each)).where(F.col("_from") == start).select(*rows.columns, F.inline("_each"))
+    columns = [F.timestamp_micros("_time").alias(time) if c == time else c for c in rows.columns]
+    found = dealt.withColumn("_each", F.array(*each)).where(F.col("_from") == start).select(*columns, F.inline("_each"))
     found = found.where((F.col("n") >= least) & F.col("value").isNotNull())
 
     n, total = F.col("n"), exact(F.col("sum"), 19)
