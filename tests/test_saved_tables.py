@@ -72,6 +72,15 @@ def test_facts_are_built_from_the_admissions_just_saved(spark, source_dir, root,
     assert "tables/healthcare_admissions/" in plans["fact_admissions"] and "raw_healthcare_admissions" not in plans["fact_admissions"]
 
 
+def test_dashboard_admissions_join_hospitals_of_known_size(spark, source_dir, root, monkeypatch):
+    plans, save = {}, jobs.save_table
+    monkeypatch.setattr(jobs, "save_table", lambda to, name, df, by: (plans.update({name: plan_text(df)}), save(to, name, df, by))[1])
+    src = source_dir(raw_healthcare_admissions=[admission(hospital=None), admission(), admission()])
+    panels = jobs.dashboard_from_saved_facts(spark, src)
+    assert "/hospitals-" in plans["fact_admissions"] and "raw_hospital_capacity" not in plans["fact_admissions"]
+    assert panels.where("panel = 'admissions_overview' AND measure = 'admissions'").first().value == 3
+
+
 def test_empty_tables_are_saved_with_their_columns(spark, source_dir):
     root = source_dir()
     for name in ("silver_patients", "silver_vitals_sign", "dim_hospital", "fact_admissions", "fact_vital_signs"):

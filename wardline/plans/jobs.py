@@ -27,7 +27,7 @@ from wardline.plans.settings import admissions_window, forecast_window, retained
 from wardline.plans.silver import DEFAULT_DATE
 from wardline.plans.warehouse import Warehouse, all_checks_passed
 from wardline.sources import lake_scan, load_seed, read_table, seed_path, table_path, workspace
-from wardline.sources.tables import saved
+from wardline.sources.tables import discard, saved
 from wardline.streaming.codec import decoded_events, undecodable
 
 
@@ -427,7 +427,10 @@ def dashboard_from_saved_facts(spark: SparkSession, source_dir: str) -> DataFram
     A rerun saves them anew; their names then stand for the new copy alone.
     """
     w, root = warehouse(spark, source_dir), _target(spark)
-    admissions = save_table(root, "fact_admissions", w.fact_admissions, "admission_date")
+    # Admissions need no shuffle to join the hospitals if Spark sees in advance that these are few.
+    hospitals = saved(w.dim_hospital, "hospitals")
+    admissions = save_table(root, "fact_admissions", w.with_saved({"dim_hospital": hospitals}).fact_admissions, "admission_date")
+    discard(hospitals)
     vitals = save_table(root, "fact_vital_signs", w.fact_vital_signs, "event_date")
     return dashboard_panels(admissions, vitals, admissions_window(spark), vitals_window(spark))
 
