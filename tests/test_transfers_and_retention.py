@@ -7,12 +7,15 @@ import random
 from collections import defaultdict
 
 from tests.conftest import admission, capacity
+from tests.test_plans import plan_text
 from tests.test_stays import DAY, day, rows_of, stay
+from wardline.operators.prefilter import without
 from wardline.plans import jobs, retention
 from wardline.plans.bed_transfers import bed_transfer_plan
 from wardline.plans.refresh import latest_table
 from wardline.plans.settings import RETAINED_FROM
 from wardline.plans.stays import infection_clusters
+from wardline.sources.tables import folders
 
 
 def clusters_day_by_day(stays) -> list[tuple]:
@@ -101,6 +104,7 @@ def test_lapsed_patients_leave_every_table(spark, source_dir):
     src, rest = source_dir(raw_healthcare_admissions=remaining + gone), source_dir(raw_healthcare_admissions=remaining)
     jobs.silver_patients(spark, src)
     report = jobs.purge_lapsed_patients(spark, src)
+    assert not folders(spark, f"{spark.conf.get('spark.checkpoint.dir')}/wardline/patients-*")  # they held lapsed persons
     assert rows_of(report, "table_name", "rows_before", "rows_removed") == [
         ("dim_patient", 6, 3), ("fact_admissions", 9, 6), ("raw_healthcare_admissions", 8, 3),
         ("silver_healthcare_admissions", 9, 6), ("silver_patients", 6, 3),
@@ -120,3 +124,19 @@ def test_lapsed_patients_leave_every_table(spark, source_dir):
     assert not copies.where("table_name = 'patients'").isEmpty()
     kept = latest_table(spark, root, "patients")
     assert copies.where(copies.path == kept).isEmpty()
+
+
+def test_only_rows_that_are_likely_gone_are_moved_to_be_compared(spark):
+    rows = [(n, who, "x") for n in range(300) for who in ("a", None)] + [(None, "a", "y"), (7, "a", "again"), (7, "a", "again")]
+    table = spark.createDataFrame(rows, "n int, who string, other string")
+    keys = spark.createDataFrame([(7, "a"), (7, "a"), (8, None), (None, "a"), (299, "a"), (1000, "a")], "n int, who string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables are joined like large ones
+    try:
+        left = without(table, keys, ["n", "who"])
+        tree = plan_text(left).split("\n\n")[0]
+        assert "BroadcastHashJoin Inner" in tree[tree.index("SortMergeJoin"):]  # picked before they are moved
+        assert sorted(map(str, left.collect())) == sorted(str(r) for r in table.collect() if (r.n, r.who) not in {(7, "a"), (299, "a")})
+        assert without(table, keys.limit(0), ["n", "who"]).count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

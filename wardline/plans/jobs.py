@@ -507,13 +507,19 @@ def purge_lapsed_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     w, root = warehouse(spark, source_dir), _target(spark)
     old = [(name, path) for name in retention.PERSONAL_TABLES for path in saved_copies(spark, root, name)]
-    tables = {name: w.raw_admissions if name.startswith("raw_") else w.table(name) for name in retention.PERSONAL_TABLES}
-    remaining = retention.without_lapsed(tables, retained_from(spark))
-    kept = {name: save_table(root, name, remaining[name]) for name in ("raw_healthcare_admissions", "patients")}
-    # Admissions only join patients that stay, so their tables need no search for lapsed ones.
-    others = [name for name in retention.PERSONAL_TABLES if name not in kept]
-    built = w.with_saved({"patients": kept["patients"], "dim_hospital": saved(w.dim_hospital, "hospitals")})
-    built = _save_in_turn(spark, built, others)
-    kept |= {name: built.table(name) for name in others}
-    save_table(root, "copies_to_delete", spark.createDataFrame(old, "table_name string, path string"))
-    return retention.removal_report(tables, kept)
+    # Worked out once for all that follows, and deleted at the end, since they hold lapsed persons.
+    found = {"dim_hospital": saved(w.dim_hospital, "hospitals"), "patients": saved(w.patients, "patients")}
+    try:
+        w = w.with_saved(found)
+        tables = {name: w.raw_admissions if name.startswith("raw_") else w.table(name) for name in retention.PERSONAL_TABLES}
+        remaining = retention.without_lapsed(tables, retained_from(spark))
+        kept = {name: save_table(root, name, remaining[name]) for name in ("raw_healthcare_admissions", "patients")}
+        # Admissions only join patients that stay, so their tables need no search for lapsed ones.
+        others = [name for name in retention.PERSONAL_TABLES if name not in kept]
+        built = _save_in_turn(spark, w.with_saved({"patients": kept["patients"]}), others)
+        kept |= {name: built.table(name) for name in others}
+        save_table(root, "copies_to_delete", spark.createDataFrame(old, "table_name string, path string"))
+        return saved(retention.removal_report(tables, kept), "removals")
+    finally:
+        for rows in found.values():
+            discard(rows)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.prefilter import without
 from wardline.plans.silver import DEFAULT_DATE, admission_fields, identified
 
 #: Tables that hold persons, by the names they are saved under, and what reports call them.
@@ -41,8 +42,9 @@ def without_lapsed(tables: dict[str, DataFrame], before: dt.date) -> dict[str, D
     lapsed = lapsed_persons(tables["raw_healthcare_admissions"], before)
     person = ["_person", "_age", "_gender"]
     raw = tables["raw_healthcare_admissions"]
-    kept = {"raw_healthcare_admissions": admission_fields(raw).withColumn("_person", F.lower("_name")).join(lapsed, person, "left_anti").select(*raw.columns)}
-    patients = tables["patients"].select("patient_key", F.lower("patient_name").alias("_person"), F.col("age").alias("_age"), F.col("gender").alias("_gender"))
+    kept = {"raw_healthcare_admissions": without(admission_fields(raw).withColumn("_person", F.lower("_name")), lapsed, person).select(*raw.columns)}
+    patients = tables["patients"].select("*", F.lower("patient_name").alias("_person"), F.col("age").alias("_age"), F.col("gender").alias("_gender"))
+    kept["patients"] = patients.join(lapsed, person, "left_anti").select(*tables["patients"].columns)
     keys = patients.join(lapsed, person, "left_semi").select("patient_key")
     return kept | {name: tables[name].join(keys, "patient_key", "left_anti").select(*tables[name].columns) for name in PERSONAL_TABLES if name not in kept}
 
